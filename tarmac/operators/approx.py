@@ -21,8 +21,13 @@ TOP_ITEMS_TRACKED = 10_000
 
 
 def distinct_estimate(col: Column, lg_nom_entries: int = THETA_LG_NOM_ENTRIES) -> Column:
-    """Estimated number of distinct non-NULL values of ``col`` in a group, as a bigint."""
-    return F.theta_sketch_estimate(F.theta_sketch_agg(col, lg_nom_entries)).cast("bigint")
+    """Estimated number of distinct non-NULL values of ``col`` in a group, as a bigint.
+
+    The sketch skips empty strings, so every value is sketched as its text
+    behind a fixed prefix: distinct values stay distinct and ``''`` counts.
+    """
+    tagged = F.concat(F.lit("~"), col.cast("string"))
+    return F.theta_sketch_estimate(F.theta_sketch_agg(tagged, lg_nom_entries)).cast("bigint")
 
 
 def frequent_items(df: DataFrame, key: str, k: int, alias: str, tracked: int = TOP_ITEMS_TRACKED) -> DataFrame:
