@@ -27,6 +27,22 @@ def marker_lines(lines: DataFrame, marker: str = D.MARKER) -> DataFrame:
     return lines.where(D.has_marker(F.col("value"), marker))
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Round-robin the lines over all task slots when the source yields fewer partitions.
+
+    Parsing is CPU-bound, so a source read as a handful of large splits (one
+    big file, one row group) would parse on a few cores. A large source already
+    has at least as many splits as slots and is left alone, adding no shuffle.
+    Streaming sources are left alone too.
+    """
+    if lines.isStreaming:
+        return lines
+    slots = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < slots:
+        return lines.repartition(slots)
+    return lines
+
+
 def split_lines(lines: DataFrame) -> DataFrame:
     """``(ind, payload)`` per line: split at the first comma only, nothing trimmed or unquoted."""
     return lines.select(D.device_id(F.col("value")).alias("ind"), D.payload(F.col("value")).alias("payload"))
@@ -43,7 +59,7 @@ def _checked(lines: DataFrame) -> DataFrame:
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """``(value, valid)`` for every marker line: whether it is a well-formed wiring document."""
-    return _checked(marker_lines(lines)).select("value", F.col("_valid").alias("valid"))
+    return _checked(spread(marker_lines(lines))).select("value", F.col("_valid").alias("valid"))
 
 
 def parse_lines(lines: DataFrame, on_error: str = "drop") -> DataFrame:
@@ -56,7 +72,7 @@ def parse_lines(lines: DataFrame, on_error: str = "drop") -> DataFrame:
     """
     if on_error not in ON_ERROR:
         raise ValueError(f"on_error must be one of {ON_ERROR}, not {on_error!r}")
-    checked = _checked(marker_lines(lines))
+    checked = _checked(spread(marker_lines(lines)))
     typed = D.typed_values(F.col("_elements"))
     if on_error == "fail":
         bad = F.raise_error(F.concat(F.lit("malformed wiring line: "), F.substring(F.col("value"), 1, 300)))

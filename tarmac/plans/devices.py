@@ -19,7 +19,7 @@ from tarmac.operators.approx import distinct_estimate
 from tarmac.operators.ordering import number_rows
 from tarmac.sources.scratch import new_run_folder
 from tarmac.sources.tables import read_table
-from tarmac.sources.text import write_lines
+from tarmac.sources.csv import NO_SUCCESS_MARKER
 
 # Lines of the log that mention the wiring field.
 DEVICE_MARKER_LINES_SQL = """
@@ -54,14 +54,24 @@ def device_counts_estimate(records: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_invalid(classified: DataFrame, folder: str) -> None:
-    """Write the malformed wiring lines of ``classify_lines`` output as text files under ``folder``.
+def classify_and_quarantine(lines: DataFrame, folder: str) -> DataFrame:
+    """Classify every marker line, writing malformed ones to ``<folder>/valid=false``.
 
-    The quarantine can be as large as the log, so it is written by every task
-    in parallel rather than as one file.
+    The classification is written once, as text partitioned by validity, and
+    read back, so each line is parsed once; the quarantine folder holds the
+    raw malformed lines, ready to inspect or replay. Every task writes its own
+    files, since a quarantine can be as large as the log.
     """
-    bad = classified.where(~F.col("valid")).select(F.col("value").alias("line"))
-    write_lines(bad, folder, single_file=False)
+    classified = OD.classify_lines(lines)
+    classified.select("value", "valid").write.mode("overwrite").options(**NO_SUCCESS_MARKER).partitionBy(
+        "valid"
+    ).text(folder)
+    return lines.sparkSession.read.schema("value string, valid boolean").text(folder)
+
+
+def quarantine_folder(folder: str) -> str:
+    """Where ``classify_and_quarantine`` puts the malformed lines."""
+    return f"{folder.rstrip('/')}/valid=false"
 
 
 # --- Query forms over a folder of Parquet tables ------------------------------
@@ -97,9 +107,7 @@ def pin_token_sets_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def device_line_validation_query(spark: SparkSession, folder: str) -> DataFrame:
     """Classify marker lines and quarantine the malformed ones in a fresh shared folder."""
-    classified = OD.classify_lines(_lines(spark, folder))
-    quarantine_invalid(classified, new_run_folder(spark, "quarantine"))
-    return classified
+    return classify_and_quarantine(_lines(spark, folder), new_run_folder(spark, "line-validation"))
 
 
 def device_configs_query(spark: SparkSession, folder: str) -> DataFrame:
