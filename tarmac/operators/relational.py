@@ -27,15 +27,22 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 200_000
 
 
+# Outcome of earlier size checks, by plan and input files.
+_CHECKED: dict[tuple, bool] = {}
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``df`` with a broadcast hint if it has at most ``max_rows`` rows, else ``df`` unchanged.
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap however
-    large the table turns out to be.
+    large the table turns out to be. Its outcome is remembered for the same
+    plan over the same input files; rewritten data has new files and is
+    checked again.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    if key not in _CHECKED:
+        _CHECKED[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _CHECKED[key] else df
 
 
 def airports_with_country(countries: DataFrame, airports: DataFrame) -> DataFrame:
