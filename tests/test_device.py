@@ -237,3 +237,14 @@ def test_token_sets_match_model(table_lines):
         for pos, pin in enumerate(pins, 1):
             want[(ind, pos, tuple(M.token_set(pin)))] += 1
     assert got == want
+
+
+def test_legacy_order_matches_known_hash_set_printing(spark):
+    # Printing orders of Scala 2.12 immutable sets: Set(1..10) prints 5, 10, 1, 6, 9, 2, 7, 3, 8, 4
+    # and Set("a".."e") prints e, a, b, c, d. chr(i) has String.hashCode i, like the Int i.
+    small = [chr(i) for i in range(1, 11)]
+    letters = ["a", "b", "c", "d", "e"]
+    df = spark.createDataFrame([(small, letters)], "small array<string>, letters array<string>")
+    row = df.select(FD.legacy_order(F.col("small")).alias("s"), FD.legacy_order(F.col("letters")).alias("l")).first()
+    assert [ord(c) for c in row.s] == [5, 10, 1, 6, 9, 2, 7, 3, 8, 4]
+    assert row.l == ["e", "a", "b", "c", "d"]

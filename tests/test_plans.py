@@ -87,3 +87,10 @@ def test_each_line_parsed_once_after_marker_filter(spark, sf001, query):
     text = plan_text(query(spark, sf001), "simple")
     assert text.count(",null,true]") == 1
     assert "StringContains(value,hvac_pins)" in text
+
+
+def test_extremes_count_once_at_run_time(spark, sf001, no_size_broadcast):
+    df = A.country_airport_extremes_query(spark, sf001)
+    df.collect()
+    final = plan_text(df, "simple").split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in final
