@@ -94,7 +94,7 @@ def _leaf_is_string_or_absent(element: Column, leaf: str) -> Column:
 
 def element_is_valid(element: Column) -> Column:
     """An ``objects`` element is an object whose ``value`` is an object with string leaves."""
-    value_is_object = F.try_variant_get(element, "$.value", "map<string, variant>").isNotNull()
+    value_is_object = F.try_variant_get(element, "$.value", "struct<>").isNotNull()
     check = value_is_object
     for leaf in LEAVES:
         check = check & _leaf_is_string_or_absent(element, leaf)

@@ -37,6 +37,11 @@ BAD = [
     '19,{"objects":[{"value":[{"hvac_pins":"rc"}]}]}',
     '20,{"objects":[{"value":{"hvac_pins":"rc"}}]}{}',
     '21,{"objects":[{"value":{"hvac_pins":"rc"}}]},{}',
+    '22,{"objects":[{"value":null,"hvac_pins":"rc"}]}',
+    '23,{"objects":[{"value":"hvac_pins"}]}',
+    '24,{"objects":[{"value":{"hvac_pins":"rc"}},7]}',
+    '25,{"objects":[{"value":{"hvac_pins":["rc"]}}]}',
+    '26,{"objects":[{"value":{"hvac_pins":"rc","email":{"a":1}}}]}',
 ]
 
 # Valid but unusual lines: blanks around the object, a faked sentinel inside a value,
