@@ -31,6 +31,7 @@ def number_rows(df: DataFrame, order: list[Column], pos_col: str = "pos") -> Dat
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    # One row per partition of the sort: bounded by the partition count, not the data.
     joined = tagged.join(F.broadcast(offsets), "_part")
     index = F.col("_row") - F.col("_part").cast("bigint") * F.lit(_PARTITION_SHIFT)
     numbered = joined.withColumn(pos_col, (F.col("_offset") + index + 1).cast("int"))

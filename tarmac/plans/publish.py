@@ -8,10 +8,12 @@ a DataFrame, so the published form can be checked against the report.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tarmac.functions.device import count_line
 from tarmac.operators import device as OD
 from tarmac.plans import airports as A
-from tarmac.plans.devices import histogram, histogram_lines
+from tarmac.plans.devices import histogram
 from tarmac.sources.csv import read_csv_rows, register_views, sql_to_csv, write_csv
 from tarmac.sources.scratch import new_run_folder
 from tarmac.sources.tables import read_table
@@ -40,11 +42,17 @@ def report_csv_sink_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def histogram_text_sink_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the numbered histogram lines as one headerless text file, twice, and
-    read the file back as ``(pos, line)``."""
-    lines = histogram_lines(histogram(OD.wiring_records(read_table(spark, folder, "device_lines"))))
+    """Publish the histogram as ``<config>, <cnt>`` lines in report order in one headerless
+    text file, twice, and read the file back as ``(pos, line)``.
+
+    The file's line order is the report order, so no numbering is needed before
+    writing; positions come from reading the file back. The small, ordered
+    histogram is checkpointed once so the second write does not parse the log
+    again.
+    """
+    hist = histogram(OD.wiring_records(read_table(spark, folder, "device_lines")))
+    lines = hist.select(count_line(F.col("config"), F.col("cnt")).alias("line")).checkpoint(eager=True)
     target = new_run_folder(spark, "histogram_text_sink")
-    ordered = lines.orderBy("pos")
-    write_lines(ordered, target)
-    write_lines(ordered, target)
+    write_lines(lines, target)
+    write_lines(lines, target)
     return read_lines_numbered(spark, target).select("pos", "line").orderBy("pos")

@@ -100,13 +100,14 @@ def sql_to_csv(spark: SparkSession, query: str, folder: str, **write_options) ->
     write_csv(spark.sql(query), folder, **write_options)
 
 
-def _numbered(df: DataFrame) -> DataFrame:
-    """Add ``pos``, the 1-based row number within each file, in file order.
+def number_file_lines(df: DataFrame) -> DataFrame:
+    """``df`` read from files, with ``_file`` and ``pos``, the 1-based row number within each file.
 
     Each file split is read front to back by one task, so within a split the
     monotonically increasing id follows file order. Rows before a split are
     the rows of the same file's earlier splits; their counts form a table with
-    one row per split, small enough to broadcast whatever the file size.
+    one row per split, which the planner joins back (broadcasting it once its
+    measured size is known to be small).
     """
     tagged = df.select(
         "*",
@@ -119,10 +120,9 @@ def _numbered(df: DataFrame) -> DataFrame:
     blocks = blocks.select(
         "_file", "_block", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
-    joined = tagged.join(F.broadcast(blocks), ["_file", "_block"])
+    joined = tagged.join(blocks, ["_file", "_block"])
     pos = (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("int").alias("pos")
-    keep = [c for c in df.columns]
-    return joined.select("_file", pos, *keep)
+    return joined.select("_file", pos, *df.columns)
 
 
 def read_csv_rows(spark: SparkSession, folder: str, schema: T.StructType | str) -> DataFrame:
@@ -132,10 +132,5 @@ def read_csv_rows(spark: SparkSession, folder: str, schema: T.StructType | str)
     field reads as NULL. Meant for checking a single-file report.
     """
     df = spark.read.options(header="true", quote='"', escape='"').schema(schema).csv(folder)
-    return _numbered(df).drop("_file")
-
-
-def number_file_lines(df: DataFrame) -> DataFrame:
-    """Public form of the per-file row numbering used by the readers."""
-    return _numbered(df)
+    return number_file_lines(df).drop("_file")
 
