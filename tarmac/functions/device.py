@@ -144,6 +144,20 @@ def _bind(value: Column, body) -> Column:
     return F.get(F.transform(F.array(value), body), 0)
 
 
+def reported_at(document: Column) -> Column:
+    """The document's top-level ``reported_at`` string read as a timestamp.
+
+    NULL when absent, not a JSON string (a number would otherwise read as a
+    year) or not a readable time.
+    """
+
+    def as_time(raw: Column) -> Column:
+        text = F.try_variant_get(raw, "$", "string")
+        return F.when(F.schema_of_variant(raw) == "STRING", F.try_to_timestamp(text))
+
+    return _bind(F.try_variant_get(document, "$.reported_at", "variant"), as_time)
+
+
 def java_string_hash(text: Column) -> Column:
     """Java's ``String.hashCode`` of ``text`` as an unsigned 32-bit value in a bigint.
 

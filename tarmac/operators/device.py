@@ -49,12 +49,16 @@ def split_lines(lines: DataFrame) -> DataFrame:
 
 
 def _checked(lines: DataFrame) -> DataFrame:
-    """``(value, ind, _elements, _valid)`` for every line, parsing each payload once."""
+    """``(value, ind, _reported_at, _elements, _valid)`` for every line, parsing each payload once."""
     split = lines.select("value", D.device_id(F.col("value")).alias("ind"), D.payload(F.col("value")).alias("_payload"))
     wrapped = split.select("value", "ind", "_payload", D.wrapped_parse(F.col("_payload")).alias("_wrapped"))
     document = wrapped.select("value", "ind", D.single_value(F.col("_payload"), F.col("_wrapped")).alias("_doc"))
-    elements = document.select("value", "ind", D.objects_array(F.col("_doc")).alias("_elements"))
-    return elements.select("value", "ind", "_elements", D.elements_are_valid(F.col("_elements")).alias("_valid"))
+    elements = document.select(
+        "value", "ind", D.reported_at(F.col("_doc")).alias("_reported_at"), D.objects_array(F.col("_doc")).alias("_elements")
+    )
+    return elements.select(
+        "value", "ind", "_reported_at", "_elements", D.elements_are_valid(F.col("_elements")).alias("_valid")
+    )
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -63,8 +67,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame, on_error: str = "drop") -> DataFrame:
-    """``(value, ind, objects)`` for every marker line, ``objects`` typed as
-    ``array<struct<hvac_pins, email, postal_code>>``.
+    """``(value, ind, objects, reported_at)`` for every marker line, ``objects`` typed as
+    ``array<struct<hvac_pins, email, postal_code>>`` and ``reported_at`` the document's
+    report time (NULL when absent, unreadable or the line is invalid).
 
     ``on_error="drop"`` gives invalid lines a NULL ``objects``, so later steps
     skip them whole. ``on_error="fail"`` raises an error for the first invalid
@@ -79,7 +84,8 @@ def parse_lines(lines: DataFrame, on_error: str = "drop") -> DataFrame:
         objects = F.when(F.col("_valid"), typed).otherwise(bad)
     else:
         objects = F.when(F.col("_valid"), typed)
-    return checked.select("value", "ind", objects.alias("objects"))
+    reported = F.when(F.col("_valid"), F.col("_reported_at"))
+    return checked.select("value", "ind", objects.alias("objects"), reported.alias("reported_at"))
 
 
 def valid_documents(lines: DataFrame) -> DataFrame:
@@ -154,6 +160,30 @@ def legacy_label_histogram(lines: DataFrame, on_error: str = "drop") -> DataFram
     return labelled.orderBy(F.desc("cnt"), F.asc("config"))
 
 
+def latest_configs(lines: DataFrame, order: str = "compat") -> DataFrame:
+    """``(ind, reported_at, configs)``: each device's wiring labels as of its latest report.
+
+    Only valid marker lines with a readable ``reported_at`` count. A late line
+    (reported before lines that arrived earlier) never replaces a newer report,
+    and repeated lines change nothing, since the latest report is a maximum
+    over report time. Reports of one device at the same instant are decided
+    by their labels, so the result is deterministic. ``configs`` lists the
+    document's non-empty pin sets in element order.
+
+    The maximum is combined on each task before the shuffle, so a device
+    holding a large share of the log costs one partial row per task.
+    """
+    parsed = parse_lines(lines, "drop")
+    labels = F.transform(
+        D.leaf_values(F.col("objects"), "hvac_pins"), lambda pins: D.config_label(D.token_set(pins), order)
+    )
+    reports = parsed.select(
+        "ind", F.struct("reported_at", F.filter(labels, lambda label: label != "").alias("configs")).alias("_report")
+    )
+    latest = reports.groupBy("ind").agg(F.max("_report").alias("_latest"))
+    return latest.select("ind", "_latest.reported_at", "_latest.configs").where(F.col("reported_at").isNotNull())
+
+
 def config_histogram(records: DataFrame) -> DataFrame:
     """``(config, cnt)``: number of records per label, most common first, then label order.
 

@@ -148,6 +148,13 @@ WHERE NOT EXISTS (SELECT 1 FROM airports a WHERE a.id = r.airport_ref)
 GROUP BY r.id, r.airport_ref
 """
 
+# Raw surface spellings grouped by their trimmed upper-case form, with distinct runways.
+RUNWAY_SURFACE_SPELLINGS_SQL = """
+SELECT upper(trim(surface)) AS surface_key, surface, COUNT(DISTINCT id) AS runways
+FROM runways
+GROUP BY upper(trim(surface)), surface
+"""
+
 # --- Reports over DataFrames -------------------------------------------------
 
 
@@ -237,6 +244,21 @@ def runway_ident_approx_top(runways: DataFrame, k: int = 10) -> DataFrame:
     return frequent_items(runways, "le_ident", k, "rows_est")
 
 
+def runway_surface_spellings(runways: DataFrame) -> DataFrame:
+    """``(surface_key, surface, runways)``: every raw surface text with its trimmed upper-case
+    form and its number of distinct runways.
+
+    Surfaces are free text (``ASP``, ``asp``, ``ASP `` with a trailing blank, ``''``),
+    and the surface report keeps them apart; this report shows which spellings
+    fall together under one key, as input for a cleaning map. NULL stays its own
+    group; repeated runway rows count once.
+    """
+    key = F.upper(F.trim(F.col("surface")))
+    return runways.groupBy(key.alias("surface_key"), F.col("surface")).agg(
+        F.count_distinct("id").alias("runways")
+    )
+
+
 def runway_rows_distinct(runways: DataFrame) -> DataFrame:
     """Runway rows with exact repeats removed, all columns compared, NULLs equal."""
     return runways.distinct()
@@ -325,6 +347,10 @@ def runway_ident_approx_top_query(spark: SparkSession, folder: str) -> DataFrame
     return runway_ident_approx_top(*_load(spark, folder, "runways"))
 
 
+def runway_surface_spellings_query(spark: SparkSession, folder: str) -> DataFrame:
+    return runway_surface_spellings(*_load(spark, folder, "runways"))
+
+
 def runway_rows_distinct_query(spark: SparkSession, folder: str) -> DataFrame:
     return runway_rows_distinct(*_load(spark, folder, "runways"))
 

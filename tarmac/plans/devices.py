@@ -138,5 +138,9 @@ def device_config_device_counts_approx_query(spark: SparkSession, folder: str) -
     return device_counts_estimate(OD.wiring_records(_lines(spark, folder), "compat"))
 
 
+def device_latest_configs_query(spark: SparkSession, folder: str) -> DataFrame:
+    return OD.latest_configs(_lines(spark, folder), "compat")
+
+
 def device_histogram_lines_query(spark: SparkSession, folder: str) -> DataFrame:
     return histogram_lines(histogram(OD.wiring_records(_lines(spark, folder), "compat")))

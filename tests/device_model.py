@@ -101,3 +101,42 @@ def records(lines, order="compat"):
 def histogram(lines, order="compat"):
     counts = Counter(config for _, config, _, _ in records(lines, order))
     return sorted(counts.items(), key=lambda kv: (-kv[1], [ord(c) for c in kv[0]]))
+
+
+def reported_at(payload_doc):
+    """The document's reported_at as a naive UTC datetime, or None."""
+    from datetime import datetime, timezone
+
+    value = payload_doc.get("reported_at") if isinstance(payload_doc, dict) else None
+    if not isinstance(value, str):
+        return None
+    try:
+        moment = datetime.fromisoformat(value)
+    except ValueError:
+        return None
+    if moment.tzinfo is not None:
+        moment = moment.astimezone(timezone.utc).replace(tzinfo=None)
+    return moment
+
+
+def latest_configs(lines, order="compat"):
+    """{ind: (reported_at, configs)} for each device's latest timestamped valid document."""
+    best = {}
+    for line in marker_lines(lines):
+        parsed = parse(line)
+        if parsed is None:
+            continue
+        ind, values = parsed
+        moment = reported_at(json.loads(line.split(",", 1)[1]))
+        if moment is None:
+            continue
+        configs = []
+        for v in values:
+            if v["hvac_pins"] is not None:
+                tokens = token_set(v["hvac_pins"])
+                if tokens:
+                    configs.append(label(tokens, order))
+        candidate = (moment, configs)
+        if ind not in best or candidate > best[ind]:
+            best[ind] = candidate
+    return best

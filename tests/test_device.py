@@ -253,3 +253,35 @@ def test_legacy_order_matches_known_hash_set_printing(spark):
     row = df.select(FD.legacy_order(F.col("small")).alias("s"), FD.legacy_order(F.col("letters")).alias("l")).first()
     assert [ord(c) for c in row.s] == [5, 10, 1, 6, 9, 2, 7, 3, 8, 4]
     assert row.l == ["e", "a", "b", "c", "d"]
+
+
+def test_latest_configs_ignore_late_and_repeated_lines(spark):
+    # Made-up reports of two devices: device 1 reports late after a newer report, and repeats a line.
+    lines = [
+        '1,{"reported_at":"2026-01-02T00:00:00Z","objects":[{"value":{"hvac_pins":"rc,w1"}}]}',
+        '1,{"reported_at":"2026-01-01T00:00:00Z","objects":[{"value":{"hvac_pins":"g"}}]}',
+        '1,{"reported_at":"2026-01-02T00:00:00Z","objects":[{"value":{"hvac_pins":"rc,w1"}}]}',
+        '2,{"objects":[{"value":{"hvac_pins":"y1"}}]}',
+        '2,{"reported_at":7,"objects":[{"value":{"hvac_pins":"y1"}}]}',
+        '3,{"reported_at":"2026-01-03T10:00:00Z","objects":[{"value":{"hvac_pins":",,"}},{"value":{"hvac_pins":"c"}}]}',
+        '4,{"reported_at":"2026-01-05T00:00:00Z","objects":[{"value":{"hvac_pins":7}}]}',
+    ]
+    got = {
+        r.ind: (r.t, r.configs)
+        for r in OD.latest_configs(lines_df(spark, lines))
+        .select("ind", F.date_format("reported_at", "yyyy-MM-dd HH:mm:ss").alias("t"), "configs")
+        .collect()
+    }
+    assert got == {"1": ("2026-01-02 00:00:00", ["RC-W1"]), "3": ("2026-01-03 10:00:00", ["C"])}
+
+
+def test_latest_configs_match_model(table_lines):
+    _, df, lines = table_lines
+    got = {
+        r.ind: (r.t, list(r.configs))
+        for r in OD.latest_configs(df)
+        .select("ind", F.date_format("reported_at", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("t"), "configs")
+        .collect()
+    }
+    want = {ind: (m.strftime("%Y-%m-%d %H:%M:%S.%f"), c) for ind, (m, c) in M.latest_configs(lines).items()}
+    assert got == want
