@@ -54,24 +54,19 @@ def device_counts_estimate(records: DataFrame) -> DataFrame:
     )
 
 
-def classify_and_quarantine(lines: DataFrame, folder: str) -> DataFrame:
-    """Classify every marker line, writing malformed ones to ``<folder>/valid=false``.
-
-    The classification is written once, as text partitioned by validity, and
-    read back, so each line is parsed once; the quarantine folder holds the
-    raw malformed lines, ready to inspect or replay. Every task writes its own
-    files, since a quarantine can be as large as the log.
+def quarantine_invalid(lines: DataFrame, folder: str) -> DataFrame:
+    """Write the malformed wiring lines to ``folder`` as text and return the lazy
+    ``(value, valid)`` classification of every marker line.
+
+    Only malformed lines are written, so the quarantine stays a small fraction of
+    the log; every task writes its own files. The returned classification parses
+    the log again when it is evaluated, which costs less than writing a second
+    copy of a large log.
     """
     classified = OD.classify_lines(lines)
-    classified.select("value", "valid").write.mode("overwrite").options(**NO_SUCCESS_MARKER).partitionBy(
-        "valid"
-    ).text(folder)
-    return lines.sparkSession.read.schema("value string, valid boolean").text(folder)
-
-
-def quarantine_folder(folder: str) -> str:
-    """Where ``classify_and_quarantine`` puts the malformed lines."""
-    return f"{folder.rstrip('/')}/valid=false"
+    bad = classified.where(~F.col("valid")).select("value")
+    bad.write.mode("overwrite").options(**NO_SUCCESS_MARKER).text(folder)
+    return classified
 
 
 # --- Query forms over a folder of Parquet tables ------------------------------
@@ -107,7 +102,7 @@ def pin_token_sets_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def device_line_validation_query(spark: SparkSession, folder: str) -> DataFrame:
     """Classify marker lines and quarantine the malformed ones in a fresh shared folder."""
-    return classify_and_quarantine(_lines(spark, folder), new_run_folder(spark, "line-validation"))
+    return quarantine_invalid(_lines(spark, folder), new_run_folder(spark, "quarantine"))
 
 
 def device_configs_query(spark: SparkSession, folder: str) -> DataFrame:

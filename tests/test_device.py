@@ -285,3 +285,10 @@ def test_latest_configs_match_model(table_lines):
     }
     want = {ind: (m.strftime("%Y-%m-%d %H:%M:%S.%f"), c) for ind, (m, c) in M.latest_configs(lines).items()}
     assert got == want
+
+
+def test_quarantine_holds_exactly_the_malformed_lines(spark, scratch):
+    target = os.path.join(scratch, "quarantine")
+    classified = PD.quarantine_invalid(lines_df(spark, GOOD + BAD + ODD_VALID), target)
+    assert sorted(r.value for r in spark.read.text(target).collect()) == sorted(BAD)
+    assert Counter(r.valid for r in classified.collect()) == Counter({False: len(BAD), True: 10})
