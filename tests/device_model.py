@@ -140,3 +140,31 @@ def latest_configs(lines, order="compat"):
         if ind not in best or candidate > best[ind]:
             best[ind] = candidate
     return best
+
+
+def java_hash(text: str) -> int:
+    """Java String.hashCode as an unsigned 32-bit value."""
+    data = text.encode("utf-16-be")
+    h = 0
+    for i in range(0, len(data), 2):
+        h = (h * 31 + int.from_bytes(data[i : i + 2], "big")) % (1 << 32)
+    return h
+
+
+def hash_set_order(tokens):
+    """Tokens in the iteration order of a Scala 2.12 immutable HashSet of them."""
+    mask = (1 << 32) - 1
+
+    def digits(token):
+        h = java_hash(token)
+        h = (h + (~(h << 9) & mask)) & mask
+        h ^= h >> 14
+        h = (h + (h << 4)) & mask
+        h ^= h >> 10
+        return [(h >> (5 * level)) & 31 for level in range(7)], token
+
+    return sorted(tokens, key=digits)
+
+
+def legacy_label(tokens):
+    return "-".join(tokens if len(tokens) <= 4 else hash_set_order(tokens))
