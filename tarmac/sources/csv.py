@@ -63,7 +63,7 @@ def read_csv(
     opts.update({k: str(v) for k, v in options.items()})
     reader = spark.read.options(**opts)
     if schema is None:
-        return reader.option("inferSchema", "true").csv(path)
+        return _strip_leading_blanks(reader.option("inferSchema", "true").csv(path))
     return _strip_leading_blanks(reader.schema(schema).csv(path))
 
 

@@ -19,6 +19,7 @@ COUNTRIES_CSV = (
     '5,"RU","Россия","EU","https://en.example.org/wiki/RU","Russian Federation"\n'
     '6,"EG","مصر","AF","https://en.example.org/wiki/EG",\n'
     '7,"QQ","Say ""hi""","OC","https://en.example.org/wiki/QQ",\n'
+    '8,"ZZ","  Spaced","AN","https://en.example.org/wiki/ZZ",""\n'
 )
 
 # Made-up runway rows with the export's blemishes: leading blanks, a quoted field
@@ -50,13 +51,14 @@ def test_countries_inferred(spark, scratch):
     df = read_csv(spark, path)
     assert [f.dataType.simpleString() for f in df.schema.fields] == ["int"] + ["string"] * 5
     got = {r.id: r for r in df.collect()}
-    assert len(got) == 7
+    assert len(got) == 8
     assert got[1].keywords is None
     assert got[2].name == "Bonaire, Sint Eustatius and Saba" and got[2].continent == "NA"
     assert got[3].name == "Côte d'Ivoire"
     assert got[4].code == "NA"
     assert got[5].name == "Россия" and got[6].name == "مصر"
     assert got[7].name == 'Say "hi"'
+    assert got[8].name == "Spaced" and got[8].keywords is None
 
 
 def test_runways_with_schema(spark, scratch):
