@@ -80,7 +80,14 @@ def parse_lines(lines: DataFrame, on_error: str = "drop") -> DataFrame:
     checked = _checked(spread(marker_lines(lines)))
     typed = D.typed_values(F.col("_elements"))
     if on_error == "fail":
-        bad = F.raise_error(F.concat(F.lit("malformed wiring line: "), F.substring(F.col("value"), 1, 300)))
+        # The message names the device and the line length, not the line, which can hold personal data.
+        bad = F.raise_error(
+            F.format_string(
+                "malformed wiring line of device %s (%d characters)",
+                F.substring(F.col("ind"), 1, 64),
+                F.length(F.col("value")),
+            )
+        )
         objects = F.when(F.col("_valid"), typed).otherwise(bad)
     else:
         objects = F.when(F.col("_valid"), typed)
