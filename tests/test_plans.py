@@ -95,3 +95,13 @@ def test_extremes_count_once_at_run_time(spark, sf001, no_size_broadcast):
     df.collect()
     final = plan_text(df, "simple").split("== Initial Plan ==")[0]
     assert "ReusedExchange" in final
+
+
+def test_spread_only_when_source_has_fewer_splits_than_slots(spark):
+    from tarmac.operators.device import spread
+
+    slots = spark.sparkContext.defaultParallelism
+    few = spark.range(100).selectExpr("cast(id as string) as value").coalesce(1)
+    many = spark.range(100).selectExpr("cast(id as string) as value").repartition(slots * 2)
+    assert "RoundRobinPartitioning" in plan_text(spread(few), "simple")
+    assert plan_text(spread(many), "simple").count("Exchange") == 1
