@@ -104,4 +104,4 @@ def test_spread_only_when_source_has_fewer_splits_than_slots(spark):
     few = spark.range(100).selectExpr("cast(id as string) as value").coalesce(1)
     many = spark.range(100).selectExpr("cast(id as string) as value").repartition(slots * 2)
     assert "RoundRobinPartitioning" in plan_text(spread(few), "simple")
-    assert plan_text(spread(many), "simple").count("Exchange") == 1
+    assert "RoundRobinPartitioning" not in plan_text(spread(many), "simple")
