@@ -101,7 +101,7 @@ def test_spread_only_when_source_has_fewer_splits_than_slots(spark):
     from tarmac.operators.device import spread
 
     slots = spark.sparkContext.defaultParallelism
-    few = spark.range(100).selectExpr("cast(id as string) as value").coalesce(1)
-    many = spark.range(100).selectExpr("cast(id as string) as value").repartition(slots * 2)
+    few = spark.range(0, 100, 1, 1).selectExpr("cast(id as string) as value")
+    many = spark.range(0, 100, 1, slots * 2).selectExpr("cast(id as string) as value")
     assert "RoundRobinPartitioning" in plan_text(spread(few), "simple")
     assert "RoundRobinPartitioning" not in plan_text(spread(many), "simple")
