@@ -33,7 +33,8 @@ def spread(lines: DataFrame) -> DataFrame:
     Parsing is CPU-bound, so a source read as a handful of large splits (one
     big file, one row group) would parse on a few cores. A large source already
     has at least as many splits as slots and is left alone, adding no shuffle.
-    Streaming sources are left alone too.
+    Streaming sources are left alone too. Counting partitions plans the source
+    without running it when the source is a scan, as it is for log files.
     """
     if lines.isStreaming:
         return lines
