@@ -14,7 +14,7 @@ merge one that reuses an expensive expression.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions import device as D
@@ -192,6 +192,34 @@ def latest_configs(lines: DataFrame, order: str = "compat") -> DataFrame:
     return latest.select("ind", "_latest.reported_at", "_latest.configs").where(F.col("reported_at").isNotNull())
 
 
+def utc_day(ts: Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
+def dated_records(lines: DataFrame, order: str = "compat") -> DataFrame:
+    """``(reported_at, config)``: one row per non-empty pin set of a valid marker line that
+    has a readable report time; lines without one give no rows."""
+    parsed = parse_lines(lines, "drop")
+    labels = F.transform(
+        D.leaf_values(F.col("objects"), "hvac_pins"), lambda pins: D.config_label(D.token_set(pins), order)
+    )
+    timed = F.when(F.col("reported_at").isNotNull(), F.filter(labels, lambda label: label != ""))
+    per_line = parsed.select("reported_at", timed.alias("_configs"))
+    per_set = per_line.select("reported_at", F.explode_outer("_configs").alias("config"))
+    return per_set.where(F.col("config").isNotNull())
+
+
+def daily_counts(lines: DataFrame, order: str = "compat") -> DataFrame:
+    """``(day, config, sets)``: pin sets per UTC day of ``reported_at`` and label.
+
+    Sets of documents without a readable ``reported_at`` have no day and are
+    not counted. Repeated lines count again, as in the histogram.
+    """
+    dated = dated_records(lines, order)
+    return dated.groupBy(utc_day(F.col("reported_at")).alias("day"), "config").agg(F.count(F.lit(1)).alias("sets"))
+
+
 def config_histogram(records: DataFrame) -> DataFrame:
     """``(config, cnt)``: number of records per label, most common first, then label order.
 

@@ -137,5 +137,9 @@ def device_latest_configs_query(spark: SparkSession, folder: str) -> DataFrame:
     return OD.latest_configs(_lines(spark, folder), "compat")
 
 
+def device_config_daily_counts_query(spark: SparkSession, folder: str) -> DataFrame:
+    return OD.daily_counts(_lines(spark, folder), "compat")
+
+
 def device_histogram_lines_query(spark: SparkSession, folder: str) -> DataFrame:
     return histogram_lines(histogram(OD.wiring_records(_lines(spark, folder), "compat")))

@@ -11,6 +11,8 @@ a stream and a batch run over the same lines agree.
 * ``start_records_stream`` appends wiring records to a Parquet table through
   the file sink, whose commit log makes every file's records appear exactly
   once across stops and restarts.
+* ``start_daily_stream`` counts pin sets per day of their report time with an
+  event-time watermark, appending each day once it can no longer change.
 
 Invalid wiring lines are dropped whole; a stream should not stop on one bad line.
 """
@@ -18,6 +20,7 @@ Invalid wiring lines are dropped whole; a stream should not stop on one bad line
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.operators import device as OD
@@ -79,11 +82,47 @@ def start_records_stream(
     return _trigger(writer, available_now, interval).start(output)
 
 
+def start_daily_stream(
+    spark: SparkSession,
+    source: str,
+    checkpoint: str,
+    output: str,
+    lateness: str = "2 days",
+    order: str = "compat",
+    files_per_batch: int | None = None,
+    available_now: bool = False,
+    interval: str = "30 seconds",
+) -> StreamingQuery:
+    """Start counting pin sets per UTC day of ``reported_at`` and label over arriving files.
+
+    The event-time watermark trails the latest report time seen by
+    ``lateness``. A day's counts are appended to the Parquet table at ``output``
+    once the watermark has passed the end of that day, so every appended row
+    is final and the per-day state is dropped. Lines whose report time is
+    already behind the watermark when they arrive are not counted; lines
+    without a report time never are.
+    """
+    dated = OD.dated_records(_arriving_lines(spark, source, files_per_batch), order)
+    counts = (
+        dated.withWatermark("reported_at", lateness)
+        .groupBy(F.window("reported_at", "1 day"), "config")
+        .agg(F.count(F.lit(1)).alias("sets"))
+        .select(OD.utc_day(F.col("window.start")).alias("day"), "config", "sets")
+    )
+    writer = counts.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, interval).start(output)
+
+
 def read_histogram(spark: SparkSession, output: str) -> DataFrame:
     """The histogram table a histogram stream publishes."""
     return spark.read.parquet(output)
 
 
+def read_daily(spark: SparkSession, output: str) -> DataFrame:
+    """The final per-day counts a daily stream has appended."""
+    return spark.read.parquet(output)
+
+
 def read_records(spark: SparkSession, output: str) -> DataFrame:
     """The committed records of a records stream (the file sink's log hides partial writes)."""
     return spark.read.parquet(output)

@@ -168,3 +168,19 @@ def hash_set_order(tokens):
 
 def legacy_label(tokens):
     return "-".join(tokens if len(tokens) <= 4 else hash_set_order(tokens))
+
+
+def daily_counts(lines, order="compat"):
+    """Counter of (UTC day, label) over the sets of valid documents with a report time."""
+    counts = Counter()
+    for line in marker_lines(lines):
+        parsed = parse(line)
+        if parsed is None:
+            continue
+        moment = reported_at(json.loads(line.split(",", 1)[1]))
+        if moment is None:
+            continue
+        for v in parsed[1]:
+            if v["hvac_pins"] is not None and token_set(v["hvac_pins"]):
+                counts[(moment.date(), label(token_set(v["hvac_pins"]), order))] += 1
+    return counts

@@ -292,3 +292,9 @@ def test_quarantine_holds_exactly_the_malformed_lines(spark, scratch):
     classified = PD.quarantine_invalid(lines_df(spark, GOOD + BAD + ODD_VALID), target)
     assert sorted(r.value for r in spark.read.text(target).collect()) == sorted(BAD)
     assert Counter(r.valid for r in classified.collect()) == Counter({False: len(BAD), True: 10})
+
+
+def test_daily_counts_match_model(table_lines):
+    _, df, lines = table_lines
+    got = Counter({(r.day, r.config): r.sets for r in OD.daily_counts(df).collect()})
+    assert got == M.daily_counts(lines)

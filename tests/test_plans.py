@@ -36,6 +36,7 @@ DEVICE_QUERIES = [
     D.device_config_histogram_legacy_labels_query,
     D.pin_token_sets_query,
     D.device_latest_configs_query,
+    D.device_config_daily_counts_query,
 ]
 
 
