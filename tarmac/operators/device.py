@@ -67,6 +67,18 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return _checked(spread(marker_lines(lines))).select("value", F.col("_valid").alias("valid"))
 
 
+def malformed_lines(lines: DataFrame) -> DataFrame:
+    """``value`` of every marker line that is not a well-formed wiring document.
+
+    The lines are picked with a generator over the classification, so the
+    check runs once per line after the lines are spread; a filter on
+    ``valid`` would be pushed below the spreading shuffle and the parse.
+    """
+    classified = classify_lines(lines)
+    picked = classified.select(F.explode_outer(F.when(~F.col("valid"), F.array("value"))).alias("value"))
+    return picked.where(F.col("value").isNotNull())
+
+
 def parse_lines(lines: DataFrame, on_error: str = "drop") -> DataFrame:
     """``(value, ind, objects, reported_at)`` for every marker line, ``objects`` typed as
     ``array<struct<hvac_pins, email, postal_code>>`` and ``reported_at`` the document's

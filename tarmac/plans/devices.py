@@ -63,10 +63,8 @@ def quarantine_invalid(lines: DataFrame, folder: str) -> DataFrame:
     the log again when it is evaluated, which costs less than writing a second
     copy of a large log.
     """
-    classified = OD.classify_lines(lines)
-    bad = classified.where(~F.col("valid")).select("value")
-    bad.write.mode("overwrite").options(**NO_SUCCESS_MARKER).text(folder)
-    return classified
+    OD.malformed_lines(lines).write.mode("overwrite").options(**NO_SUCCESS_MARKER).text(folder)
+    return OD.classify_lines(lines)
 
 
 # --- Query forms over a folder of Parquet tables ------------------------------

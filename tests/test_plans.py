@@ -106,3 +106,12 @@ def test_spread_only_when_source_has_fewer_splits_than_slots(spark):
     many = spark.range(0, 100, 1, slots * 2).selectExpr("cast(id as string) as value")
     assert "RoundRobinPartitioning" in plan_text(spread(few), "simple")
     assert "RoundRobinPartitioning" not in plan_text(spread(many), "simple")
+
+
+def test_malformed_lines_parse_after_spreading(spark, sf001):
+    from tarmac.operators.device import malformed_lines
+
+    text = plan_text(malformed_lines(spark.read.parquet(f"{sf001}/device_lines.parquet")), "simple")
+    scan_side = text.split("RoundRobinPartitioning")[1]
+    assert ",null,true]" not in scan_side
+    assert text.count(",null,true]") == 1
