@@ -29,17 +29,17 @@ def rows(df):
     return [tuple(r) for r in df.collect()]
 
 
-R1 = [("Alpha", 3), ("Beta", 2), ("Gamma", 1), ("Echo", 0)]
+EXTREMES = [("Alpha", 3), ("Beta", 2), ("Gamma", 1), ("Echo", 0)]
 
 
 def test_extremes_united(hand):
     c, a, _ = hand
-    assert rows(A.country_airport_extremes(c, a)) == R1
+    assert rows(A.country_airport_extremes(c, a)) == EXTREMES
 
 
 def test_extremes_end_to_end_keep_overlap(hand):
     c, a, _ = hand
-    assert rows(A.country_airport_extremes_all(c, a)) == R1 + R1[::-1]
+    assert rows(A.country_airport_extremes_all(c, a)) == EXTREMES + EXTREMES[::-1]
 
 
 def test_surfaces_keep_case_and_null(hand):
@@ -89,7 +89,7 @@ def test_ties_at_the_cut_take_first_keys(spark):
 
 def test_k_parameter(hand):
     c, a, _ = hand
-    assert rows(A.country_airport_top_k(c, a, k=2)) == R1[:2]
+    assert rows(A.country_airport_top_k(c, a, k=2)) == EXTREMES[:2]
     assert rows(A.country_airport_bottom_k(c, a, k=2)) == [("Echo", 0), ("Gamma", 1)]
 
 
