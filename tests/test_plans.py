@@ -115,3 +115,30 @@ def test_malformed_lines_parse_after_spreading(spark, sf001):
     scan_side = text.split("RoundRobinPartitioning")[1]
     assert ",null,true]" not in scan_side
     assert text.count(",null,true]") == 1
+
+
+def test_hot_airport_join_is_split_at_run_time(spark):
+    # A third of all runway rows point at one airport; adaptive execution splits that partition.
+    countries = spark.createDataFrame([(1, "AA", "Alpha"), (2, "BB", "Beta")], "id bigint, code string, name string")
+    airports = spark.range(1, 2001).selectExpr("id", "concat('A', id) as name", "if(id % 2 = 0, 'AA', 'BB') as iso_country")
+    runways = spark.range(0, 30000).selectExpr(
+        "id", "if(id % 3 = 0, 1, id % 2000 + 1) as airport_ref", "if(id % 5 = 0, 'ASP', 'GRS') as surface", "'09' as le_ident"
+    )
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        df = A.runway_country_join(countries, airports, runways)
+        assert len(df.collect()) == 30000
+        final = plan_text(df, "simple").split("== Initial Plan ==")[0]
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    assert "skew=true" in final
