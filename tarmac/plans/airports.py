@@ -273,10 +273,19 @@ def airports_orphan_countries(countries: DataFrame, airports: DataFrame) -> Data
 def runways_orphan_airports(airports: DataFrame, runways: DataFrame) -> DataFrame:
     """``(id, airport_ref, rows)``: runways whose airport reference matches no airport.
 
-    Both tables are large, so the anti join shuffles both on the airport id;
-    the few orphans left are then counted per runway id.
+    The runway table is never shuffled whole. Its distinct references are
+    collected first (each task collapses its own repeats, so a reference held
+    by a third of all rows costs one row per task), compared with the airport
+    ids in an anti join, and the few missing references then filter the
+    runways on the map side through a size-checked broadcast. Only the orphan
+    runways are counted. A NULL reference matches no airport and counts as an
+    orphan.
     """
-    orphans = R.unmatched(runways.select("id", "airport_ref"), "airport_ref", airports, "id", small_reference=False)
+    refs = runways.select("airport_ref").distinct()
+    missing = R.unmatched(refs, "airport_ref", airports, "id", small_reference=False)
+    missing = R.broadcast_if_small(missing.select(F.col("airport_ref").alias("_missing")))
+    rows = runways.select("id", "airport_ref")
+    orphans = rows.join(missing, rows["airport_ref"].eqNullSafe(missing["_missing"]), "left_semi")
     return orphans.groupBy("id", "airport_ref").agg(F.count(F.lit(1)).alias("rows"))
 
 

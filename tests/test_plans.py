@@ -142,3 +142,23 @@ def test_hot_airport_join_is_split_at_run_time(spark):
         for key in settings:
             spark.conf.unset(key)
     assert "skew=true" in final
+
+
+def test_hot_orphan_key_never_shuffles_the_runways(spark):
+    # A third of all runway rows point at one missing airport, and one runway has a NULL reference.
+    airports = spark.range(1, 2001).selectExpr("id")
+    runways = spark.range(0, 30000).selectExpr(
+        "id", "case when id = 7 then null when id % 3 = 0 then 999999 else id % 2000 + 1 end as airport_ref"
+    )
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = A.runways_orphan_airports(airports, runways)
+        got = df.collect()
+        text = plan_text(df, "simple")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(got) == 10001 and all(r.rows == 1 for r in got)
+    assert sum(r.airport_ref is None for r in got) == 1
+    final = text.split("== Initial Plan ==")[0]
+    assert "BroadcastHashJoin" in final and "LeftSemi" in final
+    assert "hashpartitioning(airport_ref#" in final
