@@ -161,4 +161,4 @@ def test_hot_orphan_key_never_shuffles_the_runways(spark):
     assert sum(r.airport_ref is None for r in got) == 1
     final = text.split("== Initial Plan ==")[0]
     assert "BroadcastHashJoin" in final and "LeftSemi" in final
-    assert "hashpartitioning(airport_ref#" in final
+    assert "SortMergeJoin" not in final
