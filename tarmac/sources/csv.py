@@ -75,6 +75,10 @@ def write_csv(
 ) -> None:
     """Replace ``folder`` with ``df`` as headed CSV, without a success marker.
 
+    Quotes inside values are doubled (RFC 4180), so ``read_csv`` and other
+    standard readers get the values back; leading and trailing blanks are
+    trimmed.
+
     ``single_file`` writes exactly one data file, keeping row order; it funnels
     the rows through one task, so it is meant for reports, whose size is
     bounded by their group keys. Pass ``single_file=False`` for large outputs.
@@ -83,7 +87,7 @@ def write_csv(
     empty line that readers skip.
     """
     out = df.coalesce(1) if single_file else df
-    writer = out.write.mode("overwrite").options(header="true", **NO_SUCCESS_MARKER)
+    writer = out.write.mode("overwrite").options(header="true", quote='"', escape='"', **NO_SUCCESS_MARKER)
     if null_value is not None:
         writer = writer.option("nullValue", null_value)
     writer.csv(folder)
