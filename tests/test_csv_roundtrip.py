@@ -26,3 +26,24 @@ def test_published_csv_reads_back_trimmed_with_empty_as_null(spark, rows):
         return trimmed if trimmed else None
 
     assert back == [(expected(a), expected(b)) for a, b in rows]
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(TEXT, TEXT), min_size=1, max_size=60))
+def test_export_reader_drops_leading_blanks_keeps_the_rest(spark, rows):
+    from tarmac.sources.csv import read_csv
+
+    source = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/export"
+    df = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(rows)], "id bigint, name string, note string")
+    df.coalesce(1).write.options(
+        header="true", quote='"', escape='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false"
+    ).csv(source)
+    back = {r.id: (r.name, r.note) for r in read_csv(spark, source, "id bigint, name string, note string").collect()}
+
+    def expected(value):
+        if value is None:
+            return None
+        kept = value.lstrip(" ")
+        return kept if kept else None
+
+    assert back == {i: (expected(a), expected(b)) for i, (a, b) in enumerate(rows)}
