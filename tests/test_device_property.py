@@ -13,13 +13,18 @@ SCALAR = st.one_of(
     st.text(alphabet=st.sampled_from(list('rcwyg1, "\\é日')), max_size=10),
 )
 PINS = st.one_of(st.text(alphabet=st.sampled_from(list("rcwyg12, ")), max_size=14), SCALAR)
-VALUE = st.one_of(
-    st.fixed_dictionaries({}, optional={"hvac_pins": PINS, "email": PINS, "postal_code": PINS, "mode": SCALAR}),
+STRING_PINS = st.text(alphabet=st.sampled_from(list("rcwyg12, ")), max_size=14)
+GOOD_VALUE = st.fixed_dictionaries({}, optional={"hvac_pins": STRING_PINS, "email": STRING_PINS, "mode": SCALAR})
+ANY_VALUE = st.fixed_dictionaries({}, optional={"hvac_pins": PINS, "email": PINS, "postal_code": PINS, "mode": SCALAR})
+VALUE = st.one_of(GOOD_VALUE, GOOD_VALUE, ANY_VALUE, SCALAR, st.lists(SCALAR, max_size=2))
+ELEMENT = st.one_of(
+    st.fixed_dictionaries({"value": GOOD_VALUE}, optional={"id": SCALAR}),
+    st.fixed_dictionaries({"value": VALUE}, optional={"id": SCALAR}),
+    st.fixed_dictionaries({}),
     SCALAR,
-    st.lists(SCALAR, max_size=2),
 )
-ELEMENT = st.one_of(st.fixed_dictionaries({"value": VALUE}, optional={"id": SCALAR}), st.fixed_dictionaries({}), SCALAR)
-DOC = st.fixed_dictionaries({}, optional={"objects": st.one_of(st.lists(ELEMENT, max_size=4), SCALAR), "x": SCALAR})
+OBJECTS = st.one_of(st.lists(st.fixed_dictionaries({"value": GOOD_VALUE}), max_size=4), st.lists(ELEMENT, max_size=4), SCALAR)
+DOC = st.fixed_dictionaries({"objects": OBJECTS}, optional={"x": SCALAR})
 
 
 @st.composite
@@ -30,9 +35,9 @@ def lines(draw):
         ensure_ascii=draw(st.booleans()),
         separators=draw(st.sampled_from([(",", ":"), (", ", ": ")])),
     )
-    tail = draw(st.sampled_from(["", " ", "  ", " x", "{}", ",1", "]"]))
-    if draw(st.integers(0, 9)) == 0 and text.startswith("{") and len(text) > 2:
-        text = '{"x":1,' + text[1:] if '"x"' in text else text
+    tail = draw(st.sampled_from(["", "", "", "", "", " ", "  ", " x", "{}", ",1", "]"]))
+    if draw(st.integers(0, 9)) == 0 and '"x"' in text:
+        text = '{"x":1,' + text[1:]
     marker = "" if "hvac_pins" in text else ' , "note": "hvac_pins"'
     if marker and text.endswith("}"):
         text = text[:-1] + (marker if text != "{}" else marker.lstrip(" ,")) + "}"
