@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators import relational as R
 from tarmac.operators.approx import distinct_estimate, frequent_items
+from tarmac.sources.scratch import materialized
 from tarmac.sources.tables import read_table
 
 # --- SQL forms ---------------------------------------------------------------
@@ -277,16 +278,15 @@ def runways_orphan_airports(airports: DataFrame, runways: DataFrame) -> DataFram
     collected first (each task collapses its own repeats, so a reference held
     by a third of all rows costs one row per task), compared with the airport
     ids in an anti join, and the few missing references then filter the
-    runways on the map side through a size-checked broadcast. The missing
-    references are checkpointed once to the session's shared checkpoint
-    folder, so the size check and the join read them instead of computing
-    them twice. Only the orphan runways are counted. A NULL reference matches
-    no airport and counts as an orphan.
+    runways on the map side through a size-checked broadcast. When the session
+    names a checkpoint folder the missing references are written there once,
+    so the size check and the join read them instead of computing them twice.
+    Only the orphan runways are counted. A NULL reference matches no airport
+    and counts as an orphan.
     """
     refs = runways.select("airport_ref").distinct()
     missing = R.unmatched(refs, "airport_ref", airports, "id", small_reference=False)
-    missing = missing.select(F.col("airport_ref").alias("_missing")).checkpoint(eager=True)
-    missing = R.broadcast_if_small(missing)
+    missing = R.broadcast_if_small(materialized(missing.select(F.col("airport_ref").alias("_missing"))))
     rows = runways.select("id", "airport_ref")
     orphans = rows.join(missing, rows["airport_ref"].eqNullSafe(missing["_missing"]), "left_semi")
     return orphans.groupBy("id", "airport_ref").agg(F.count(F.lit(1)).alias("rows"))

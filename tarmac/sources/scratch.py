@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,3 +34,14 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     never overwrite one another.
     """
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` computed once and read back from the shared checkpoint folder, when the
+    session names one; otherwise ``df`` unchanged, to be computed by each action.
+
+    Meant for small intermediate results that several actions read.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
