@@ -35,4 +35,6 @@ def number_rows(df: DataFrame, order: list[Column], pos_col: str = "pos") -> Dat
     joined = tagged.join(F.broadcast(offsets), "_part")
     index = F.col("_row") - F.col("_part").cast("bigint") * F.lit(_PARTITION_SHIFT)
     numbered = joined.withColumn(pos_col, (F.col("_offset") + index + 1).cast("int"))
-    return numbered.drop("_part", "_row", "_offset").orderBy(pos_col)
+    # The checkpointed rows are range-partitioned in order and the broadcast join keeps that
+    # layout, so sorting within partitions restores the global order without another shuffle.
+    return numbered.drop("_part", "_row", "_offset").sortWithinPartitions(pos_col)
