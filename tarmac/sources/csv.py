@@ -25,6 +25,9 @@ READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "true",
 }
 
+# Characters a value may start with that count as leading blanks.
+_BLANKS = (" ", "\t", "\n", "\r", "\f", "\u000b")
+
 # Hadoop committer flag that suppresses the _SUCCESS marker file.
 NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
@@ -39,7 +42,10 @@ def _strip_leading_blanks(df: DataFrame) -> DataFrame:
     cols = []
     for field in df.schema.fields:
         if isinstance(field.dataType, T.StringType):
-            stripped = F.regexp_replace(F.col(field.name), r"^\s+", "")
+            value = F.col(field.name)
+            # Only values that start with a blank pay for the regular expression.
+            starts_blank = F.substring(value, 1, 1).isin(*_BLANKS)
+            stripped = F.when(starts_blank, F.regexp_replace(value, r"^\s+", "")).otherwise(value)
             cols.append(F.when(stripped == "", F.lit(None)).otherwise(stripped).alias(field.name))
         else:
             cols.append(F.col(field.name))
