@@ -37,12 +37,17 @@ def has_marker(line: Column, marker: str = MARKER) -> Column:
 
 def device_id(line: Column) -> Column:
     """Text before the first comma; the whole line when it has no comma."""
-    return F.get(F.split(line, ",", 2), 0)
+    return F.substring_index(line, ",", 1)
 
 
 def payload(line: Column) -> Column:
-    """Text after the first comma, later commas kept; NULL when there is no comma."""
-    return F.get(F.split(line, ",", 2), 1)
+    """Text after the first comma, later commas kept; NULL when there is no comma.
+
+    Found with a plain byte search rather than a regular-expression split, so
+    long lines are not copied into intermediate strings and arrays.
+    """
+    comma = F.instr(line, ",")
+    return F.when(comma > 0, F.substr(line, comma + 1, F.length(line)))
 
 
 def wrapped_parse(text: Column) -> Column:
