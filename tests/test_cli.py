@@ -3,7 +3,10 @@ import os
 import pytest
 
 from tarmac.__main__ import main
+from tarmac.plans import jobs
 from test_device import BAD, GOOD
+from test_jobs import SQL_EXPECTED, report_dict
+from test_jobs import airport_csvs as csv_inputs
 
 
 def test_device_report_command(spark, scratch):
@@ -16,3 +19,12 @@ def test_device_report_command(spark, scratch):
     assert text.splitlines() == ["RC-W1, 3", "C-G-RC-W1-Y1, 2", " W1-RC, 1"]
     with pytest.raises(Exception, match="malformed wiring line"):
         main(["device-report", "--input", log, "--output", os.path.join(scratch, "strict")])
+
+
+def test_sql_report_command(spark, csv_inputs, scratch):
+    out = os.path.join(scratch, "reports")
+    args = ["sql-report", "--output", out, "--concurrent"]
+    for table, path in csv_inputs.items():
+        args += [f"--{table}", path]
+    assert main(args) == 0
+    assert report_dict(jobs.report_rows(spark, out, ["report1", "report2", "report3"])) == SQL_EXPECTED
