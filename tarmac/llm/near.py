@@ -92,22 +92,21 @@ def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _possible(percent: int) -> F.Column:
-    """Whether two nodes x and y that met at an n-gram can still be similar enough."""
-    total, wanted = F.col("x.n") + F.col("y.n"), 100 + percent
+    """Whether two nodes x and y that met at an n-gram can still be similar enough, by their sizes and what is behind that place."""
     behind = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
-    apart = F.aggregate(F.zip_with("x.spread", "y.spread", lambda p, q: F.abs(p - q)), F.lit(0), lambda s, d: s + d)
     size = F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * percent
-    return size & (behind * wanted >= total * percent) & ((total - apart) * wanted >= total * 2 * percent)
+    return size & (behind * (100 + percent) >= (F.col("x.n") + F.col("y.n")) * percent)
 
 
 def _linked(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Of the pairs (a, b), those whose sets are similar enough."""
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    left = nodes.select(F.col("node").alias("a"), F.col("content").alias("content_a"), F.col("n").alias("n_a"))
-    right = nodes.select(F.col("node").alias("b"), F.col("content").alias("content_b"), F.col("n").alias("n_b"))
-    full = pairs.join(left, "a").join(right, "b").select("a", "b", (F.col("n_a") + F.col("n_b")).alias("n"), "content_a", "content_b")
-    compared = full.mapInArrow(_overlaps, "a binary, b binary, n long, same long")
-    return compared.where(F.col("same") * 100 >= (F.col("n") - F.col("same")) * percent).select("a", "b")
+    pairs = saved(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
+    ends = [pairs.join(nodes.select(F.col("node").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in ("n", "spread", "content")]), end) for end in "ab"]
+    full = ends[0].join(ends[1], ["a", "b"]).withColumn("n", F.col("n_a") + F.col("n_b"))
+    apart = F.aggregate(F.zip_with("spread_a", "spread_b", lambda p, q: F.abs(p - q)), F.lit(0), lambda total, d: total + d)
+    near = full.where((F.col("n") - apart) * (100 + percent) >= F.col("n") * 2 * percent)
+    compared = near.select("a", "b", "n", "content_a", "content_b").mapInArrow(_overlaps, "a long, b long, n long, same long")
+    return saved(compared.where(F.col("same") * 100 >= (F.col("n") - F.col("same")) * percent).select("a", "b"), "links")
 
 
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", length: int = 5, percent: int = 80) -> DataFrame:
@@ -129,27 +128,32 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", len
     schema = f"id {texts.schema['id'].dataType.simpleString()}, n long, node binary, grams array<long>, places array<int>, spread array<int>, content binary"
     sets = saved(texts.mapInArrow(lambda batches: _sets(batches, length, percent, counts), schema), "sets")
 
-    nodes = saved(sets.where("content is not null").select("node", "n", "grams", "places", "spread", "content").dropDuplicates(["node"]), "nodes")
-    met = nodes.select("node", "n", "spread", F.explode(F.arrays_zip("grams", "places")).alias("at")).select("node", "n", "spread", F.col("at.grams").alias("gram"), F.col("at.places").alias("place"))
+    # Nodes get short keys; these are drawn once, when the table is written.
+    equal = sets.where("content is not null").select(F.col("node").alias("set"), "n", "grams", "places", "spread", "content").dropDuplicates(["set"])
+    nodes = saved(equal.withColumn("node", F.monotonically_increasing_id()), "nodes")
+    met = nodes.select("node", "n", F.explode(F.arrays_zip("grams", "places")).alias("at")).select("node", "n", F.col("at.grams").alias("gram"), F.col("at.places").alias("place"))
     groups = met.groupBy("gram").agg(F.count("*").alias("size"), F.min(F.struct("place", "n", "node")).alias("hub")).where("size > 1")
-    met = saved(met.join(groups, "gram").select("gram", "node", "n", "place", "spread", F.col("hub.node").alias("hub")), "met")
-
-    hubs = met.where("node = hub")
-    pairs = met.alias("x").join(hubs.alias("y"), "gram").where((F.col("x.node") != F.col("y.node")) & _possible(percent)).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-    links = saved(_linked(pairs, nodes, percent), "links")
+    met = saved(met.join(groups.select("gram", F.col("hub.node").alias("hub")), "gram"), "met")
 
+    pairs = met.alias("x").join(met.where("node = hub").alias("y"), "gram").where((F.col("x.node") != F.col("y.node")) & _possible(percent))
+    links = _linked(pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")), nodes, percent)
     roots = components(links)
+
+    # What is left: pairs that share an n-gram and aren't connected yet, other than those with a hub.
     group = F.coalesce("root", "node")
     met = met.join(roots, "node", "left").withColumn("group", group).drop("root")
     mixed = met.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.max(F.when(F.col("node") == F.col("hub"), F.col("group"))).alias("main")).where("low <> high")
     met = saved(met.join(mixed.select("gram", "main"), "gram"), "met")
-    apart = met.where("group <> main")
     split = (F.col("x.group") != F.col("y.group")) & ((F.col("y.group") == F.col("y.main")) | (F.col("x.node") < F.col("y.node"))) & (F.col("y.node") != F.col("y.hub"))
-    pairs = apart.alias("x").join(met.alias("y"), "gram").where(split & _possible(percent)).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-    roots = components(links.union(_linked(pairs, nodes, percent)))
-
-    members = sets.where("node is not null").groupBy("node").agg(F.min("id").alias("low")).join(roots, "node", "left").withColumn("root", group)
-    named = members.join(members.groupBy("root").agg(F.min("low").alias("component_id")), "root").select("node", "component_id")
+    pairs = met.where("group <> main").alias("x").join(met.alias("y"), "gram").where(split & _possible(percent))
+    more = _linked(pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")), nodes, percent)
+    if not more.isEmpty():
+        roots = components(links.union(more))
+
+    named = nodes.select("node", F.col("set")).join(roots, "node").select(F.col("set").alias("node"), "root")
+    members = sets.where("node is not null").groupBy("node").agg(F.min("id").alias("low")).join(named, "node", "left")
+    members = members.withColumn("group", F.coalesce(F.col("root").cast("string").cast("binary"), "node"))
+    named = members.join(members.groupBy("group").agg(F.min("low").alias("component_id")), "group").select("node", "component_id")
     return sets.select("id", "n", "node").join(named, "node", "left").select(F.col("id").alias(id), F.col("n").alias("n_shingles"), F.coalesce(F.when(F.col("id").isNotNull(), F.col("component_id")), "id").alias("component_id"))
 
 
