@@ -132,12 +132,12 @@ def _tokenizer(spec: str) -> WordBpe:
     return _loaded[spec]
 
 
-def encoded(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
-    """Add the token ids of every whole text as an array.
+def encoded(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "token_ids", back: str = "decoded") -> DataFrame:
+    """Add the token ids of every whole text as an array, and the text that they decode to.
 
     `tokenizer` is the content of the JSON file. Null and empty texts, and such that hold white
     space alone, give an empty array. Equal texts have equal ids. An empty table gives an empty
-    table. A column named like the result is replaced.
+    table. Columns named like a result are replaced.
     """
     spec = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
@@ -149,11 +149,12 @@ def encoded(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "tok
                 found = [bpe.encode(whole[a:b].decode()) for a, b in zip(offsets[:-1], offsets[1:])]
                 bounds = np.cumsum([0, *map(len, found)], dtype=np.int32) // 4
                 flat = np.frombuffer(b"".join(found), np.int32)
-                yield pa.record_batch({"row": batch.column("row").slice(row, end - row), "ids": pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat))})
+                texts = pa.array([bpe.decode(flat[a:b]) for a, b in zip(bounds[:-1], bounds[1:])], pa.string())
+                yield pa.record_batch({"row": batch.column("row").slice(row, end - row), "ids": pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat)), "back": texts})
 
     rows = docs.select(packed(docs).alias("row"), quoted(text).alias("text"))
-    schema = T.StructType([rows.schema["row"], T.StructField("ids", T.ArrayType(T.IntegerType()))])
-    return with_results(rows.mapInArrow(encode, schema), docs.columns, {ids: F.col("ids")})
+    schema = T.StructType([rows.schema["row"], T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("back", T.StringType())])
+    return with_results(rows.mapInArrow(encode, schema), docs.columns, {ids: F.col("ids"), back: F.col("back")})
 
 
 def decoded(docs: DataFrame, tokenizer: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
@@ -184,6 +185,6 @@ def token_report(spark: SparkSession, folder: str, tokenizer: str | None = None)
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(path, encoding="utf-8") as file:
         spec = file.read()
-    docs = decoded(encoded(read(spark, folder, "documents").select("doc_id", "text"), spec).drop("text"), spec)
+    docs = encoded(read(spark, folder, "documents").select("doc_id", "text"), spec)
     ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return docs.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
