@@ -15,7 +15,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.bpe import decoded, encoded
+from tarmac.llm.bpe import encoded
 from tarmac.llm.contamination import contained_items
 from tarmac.llm.lines import drop_repeated_lines
 from tarmac.llm.near import near_duplicates
@@ -51,7 +51,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with their token ids and the text that these decode to."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         tokenizer = file.read()
-    return decoded(encoded(docs, tokenizer), tokenizer)
+    return encoded(docs, tokenizer)
 
 
 STAGES = [
