@@ -29,6 +29,7 @@ def _parser() -> argparse.ArgumentParser:
         job = sub.add_parser(name)
         for table in jobs.AIRPORT_TABLES:
             job.add_argument(f"--{table}", required=True, help=f"{table} CSV file or folder")
+        job.add_argument("--multiline", action="store_true", help="values may hold line breaks")
         job.add_argument("--output", required=True, help="folder that receives report1, report2, report3")
         if name == "sql-report":
             job.add_argument("--concurrent", action="store_true", help="load and write the reports at once")
@@ -52,9 +53,9 @@ def main(argv: list[str] | None = None) -> int:
     if args.command in ("sql-report", "dataframe-report"):
         paths = {table: getattr(args, table) for table in jobs.AIRPORT_TABLES}
         if args.command == "sql-report":
-            jobs.sql_report_job(spark, paths, args.output, concurrent=args.concurrent)
+            jobs.sql_report_job(spark, paths, args.output, concurrent=args.concurrent, multiLine=args.multiline)
         else:
-            jobs.dataframe_report_job(spark, paths, args.output)
+            jobs.dataframe_report_job(spark, paths, args.output, multiLine=args.multiline)
     elif args.command == "device-report":
         jobs.device_report_job(spark, args.input, args.output, args.order, "drop" if args.lenient else "fail")
     else:

@@ -27,21 +27,14 @@ def marker_lines(lines: DataFrame, marker: str = D.MARKER) -> DataFrame:
     return lines.where(D.has_marker(F.col("value"), marker))
 
 
-def spread(lines: DataFrame) -> DataFrame:
-    """Round-robin the lines over all task slots when the source yields fewer partitions.
-
-    Parsing is CPU-bound, so a source read as a handful of large splits (one
-    big file, one row group) would parse on a few cores. A large source already
-    has at least as many splits as slots and is left alone, adding no shuffle.
-    Streaming sources are left alone too. Counting partitions plans the source
-    without running it when the source is a scan, as it is for log files.
+def spread(lines: DataFrame, partitions: int) -> DataFrame:
+    """The wiring lines of a log dealt evenly over ``partitions`` tasks.
+
+    Parsing is CPU-bound, so a log that comes as a few large splits (one compressed file, one row
+    group) parses faster when its lines are dealt out first. Whether that is worth a shuffle is the
+    caller's choice; a log of many splits needs none.
     """
-    if lines.isStreaming:
-        return lines
-    slots = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < slots:
-        return lines.repartition(slots)
-    return lines
+    return marker_lines(lines).repartition(partitions)
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
@@ -64,15 +57,15 @@ def _checked(lines: DataFrame) -> DataFrame:
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """``(value, valid)`` for every marker line: whether it is a well-formed wiring document."""
-    return _checked(spread(marker_lines(lines))).select("value", F.col("_valid").alias("valid"))
+    return _checked(marker_lines(lines)).select("value", F.col("_valid").alias("valid"))
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """``value`` of every marker line that is not a well-formed wiring document.
 
     The lines are picked with a generator over the classification, so the
-    check runs once per line after the lines are spread; a filter on
-    ``valid`` would be pushed below the spreading shuffle and the parse.
+    check runs once per line; a filter on ``valid`` would be pushed below the
+    parse and run it again.
     """
     classified = classify_lines(lines)
     picked = classified.select(F.explode_outer(F.when(~F.col("valid"), F.array("value"))).alias("value"))
@@ -90,7 +83,7 @@ def parse_lines(lines: DataFrame, on_error: str = "drop") -> DataFrame:
     """
     if on_error not in ON_ERROR:
         raise ValueError(f"on_error must be one of {ON_ERROR}, not {on_error!r}")
-    checked = _checked(spread(marker_lines(lines)))
+    checked = _checked(marker_lines(lines))
     typed = D.typed_values(F.col("_elements"))
     if on_error == "fail":
         # The message names the device and the line length, not the line, which can hold personal data.

@@ -23,26 +23,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension table broadcast to every task. Above it, a shuffle join runs.
+# Largest dimension table broadcast to every task, in rows and in bytes of text. Above either, a shuffle join runs.
 BROADCAST_MAX_ROWS = 200_000
+BROADCAST_MAX_BYTES = 64 << 20
 
 
-# Outcome of earlier size checks, by plan and input files.
-_CHECKED: dict[tuple, bool] = {}
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``df`` with a broadcast hint if it has at most ``max_rows`` rows and ``max_bytes`` of values, else unchanged.
 
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint if it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap however
-    large the table turns out to be. Its outcome is remembered for the same
-    plan over the same input files; rewritten data has new files and is
-    checked again.
+    The size is measured anew at every call, since files can change under the same name. That
+    reads at most ``max_rows + 1`` rows, so it stays cheap however large the table turns out to be.
     """
-    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
-    if key not in _CHECKED:
-        _CHECKED[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if _CHECKED[key] else df
+    size = sum((F.coalesce(F.octet_length(F.col(f"`{c}`").cast("string")), F.lit(0)) for c in df.columns), F.lit(0))
+    rows, size = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.coalesce(F.sum(size), F.lit(0))).first()
+    return F.broadcast(df) if rows <= max_rows and size <= max_bytes else df
 
 
 def airports_with_country(countries: DataFrame, airports: DataFrame) -> DataFrame:

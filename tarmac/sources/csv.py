@@ -12,7 +12,7 @@ was there, without the ``_SUCCESS`` marker.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +32,11 @@ _BLANKS = (" ", "\t", "\n", "\r", "\f", "\u000b")
 NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
+def column(name: str) -> Column:
+    """A column by its exact name, which may hold dots."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def _strip_leading_blanks(df: DataFrame) -> DataFrame:
     """Drop leading blanks of every string column, quoted values included.
 
@@ -42,13 +47,13 @@ def _strip_leading_blanks(df: DataFrame) -> DataFrame:
     cols = []
     for field in df.schema.fields:
         if isinstance(field.dataType, T.StringType):
-            value = F.col(field.name)
+            value = column(field.name)
             # Only values that start with a blank pay for the regular expression.
             starts_blank = F.substring(value, 1, 1).isin(*_BLANKS)
             stripped = F.when(starts_blank, F.regexp_replace(value, r"^\s+", "")).otherwise(value)
             cols.append(F.when(stripped == "", F.lit(None)).otherwise(stripped).alias(field.name))
         else:
-            cols.append(F.col(field.name))
+            cols.append(column(field.name))
     return df.select(*cols)
 
 
@@ -60,17 +65,36 @@ def read_csv(
 ) -> DataFrame:
     """Read headed CSV files as a DataFrame.
 
-    With ``schema`` the columns get those names and types and no inference pass
-    runs; without it, types are inferred from the data like the original
+    With ``schema`` each of its columns is taken from the header's column of that
+    name, wherever it stands, and other columns are ignored; no inference pass
+    runs. A missing column is an error, and a value that doesn't read as its
+    column's type becomes NULL. Files read together must have the same header.
+    Without ``schema``, types are inferred from the data like the original
     export reader did. Extra ``options`` override the defaults in
-    ``READ_OPTIONS``.
+    ``READ_OPTIONS``; pass ``multiLine=True`` for values with line breaks.
     """
     opts = dict(READ_OPTIONS)
     opts.update({k: str(v) for k, v in options.items()})
     reader = spark.read.options(**opts)
     if schema is None:
         return _strip_leading_blanks(reader.option("inferSchema", "true").csv(path))
-    return _strip_leading_blanks(reader.schema(schema).csv(path))
+    wanted = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
+    rows = reader.csv(path)
+    missing = [name for name in wanted.names if name not in rows.columns]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}; its header has {', '.join(rows.columns)}")
+    typed = [column(f.name).try_cast(f.dataType).alias(f.name) for f in wanted.fields]
+    return _strip_leading_blanks(rows.select(*typed))
+
+
+def in_one_partition(df: DataFrame) -> DataFrame:
+    """All rows in one partition, in the order that ``df`` has them.
+
+    The finished rows are shuffled there, so the work before stays parallel. Merging partitions
+    without a shuffle would do it all in one task, and take those on near hosts first.
+    """
+    placed = df.withColumn("_place", F.monotonically_increasing_id())
+    return placed.repartition(1).sortWithinPartitions("_place").drop("_place")
 
 
 def write_csv(
@@ -92,7 +116,7 @@ def write_csv(
     field, and ``'""'`` keeps a NULL in a one-column report from becoming an
     empty line that readers skip.
     """
-    out = df.coalesce(1) if single_file else df
+    out = in_one_partition(df) if single_file else df
     writer = out.write.mode("overwrite").options(header="true", quote='"', escape='"', **NO_SUCCESS_MARKER)
     if null_value is not None:
         writer = writer.option("nullValue", null_value)

@@ -98,22 +98,13 @@ def test_extremes_count_once_at_run_time(spark, sf001, no_size_broadcast):
     assert "ReusedExchange" in final
 
 
-def test_spread_only_when_source_has_fewer_splits_than_slots(spark):
-    from tarmac.operators.device import spread
+def test_lines_are_dealt_out_only_on_request_and_before_parsing(spark, sf001):
+    from tarmac.operators.device import malformed_lines, spread
 
-    slots = spark.sparkContext.defaultParallelism
-    few = spark.range(0, 100, 1, 1).selectExpr("cast(id as string) as value")
-    many = spark.range(0, 100, 1, slots * 2).selectExpr("cast(id as string) as value")
-    assert "RoundRobinPartitioning" in plan_text(spread(few), "simple")
-    assert "RoundRobinPartitioning" not in plan_text(spread(many), "simple")
-
-
-def test_malformed_lines_parse_after_spreading(spark, sf001):
-    from tarmac.operators.device import malformed_lines
-
-    text = plan_text(malformed_lines(spark.read.parquet(f"{sf001}/device_lines.parquet")), "simple")
-    scan_side = text.split("RoundRobinPartitioning")[1]
-    assert ",null,true]" not in scan_side
+    log = spark.read.parquet(f"{sf001}/device_lines.parquet")
+    assert "RoundRobinPartitioning" not in plan_text(malformed_lines(log), "simple")
+    text = plan_text(malformed_lines(spread(log, 8)), "simple")
+    assert ",null,true]" not in text.split("RoundRobinPartitioning")[1]
     assert text.count(",null,true]") == 1
 
 
