@@ -106,6 +106,12 @@ def _spread(gradient: np.ndarray, weight: np.ndarray) -> np.ndarray:
     return out
 
 
+def _cut_at(gradient: np.ndarray, weight: np.ndarray, cut: int) -> np.ndarray:
+    """A tree over two features: one cut across the first, then a tree over the second on either side of it."""
+    sides = slice(cut), slice(cut, None)
+    return np.vstack([np.tile(_spread(gradient[s].sum(0), weight[s].sum(0)), (len(gradient[s]), 1)) for s in sides])
+
+
 class Model(NamedTuple):
     """Bin borders per feature, a table per feature, and tables of pairs over quarters of the bins."""
 
@@ -154,11 +160,7 @@ def fit(x: np.ndarray, y: np.ndarray) -> Model:
         for pair in sorted(gain, key=gain.get)[-PAIRS:]:
             gradient, weight = step()
             g, w = (np.bincount(cells[pair], v, side**2).reshape(side, side) for v in (gradient, weight))
-            # One cut across the first feature, then a tree over the second on either side of it.
-            cut = max(range(1, side), key=lambda c: sum(g[s].sum() ** 2 / (w[s].sum() + 1) for s in (slice(c), slice(c, None))))
-            added = np.empty((side, side))
-            for s in (slice(cut), slice(cut, None)):
-                added[s] = RATE * _spread(g[s].sum(0), w[s].sum(0))
+            added = RATE * max((_cut_at(g, w, c) for c in range(1, side)), key=lambda t: (g * t - w * t**2 / 2).sum())
             model.pairs[pair] = model.pairs.get(pair, 0) + added
             total += added.ravel()[cells[pair]]
     return model
