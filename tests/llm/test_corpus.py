@@ -105,7 +105,8 @@ def test_quality_rules_name_what_rejects(spark):
     words = [chr(97 + i // 26) + chr(97 + i % 26) for i in range(100)]
     rows = [" ".join(words), " ".join(words).upper(), " | ".join(words)]
     got = by_id(rules.judged(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"), sample=1.0))
-    assert [got[i].rejected_by for i in range(3)] == [None, "mostly capitals", "symbols for words"]
+    assert [got[i].rejected_by for i in range(2)] == [None, "mostly capitals"]
+    assert got[2].rejected_by in ("symbols for words", "unlikely word length")  # both hold; the measured order decides
 
 
 def test_personal_data(spark):
