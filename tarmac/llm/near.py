@@ -98,10 +98,10 @@ def _possible(percent: int) -> F.Column:
     return size & (behind * (100 + percent) >= (F.col("x.n") + F.col("y.n")) * percent)
 
 
-def _linked(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Of the pairs (a, b), those whose sets are similar enough."""
     pairs = saved(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
-    ends = [pairs.join(nodes.select(F.col("node").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in ("n", "spread", "content")]), end) for end in "ab"]
+    ends = [pairs.join(sets.select(F.col("node").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in ("n", "spread", "content")]), end) for end in "ab"]
     full = ends[0].join(ends[1], ["a", "b"]).withColumn("n", F.col("n_a") + F.col("n_b"))
     apart = F.aggregate(F.zip_with("spread_a", "spread_b", lambda p, q: F.abs(p - q)), F.lit(0), lambda total, d: total + d)
     near = full.where((F.col("n") - apart) * (100 + percent) >= F.col("n") * 2 * percent)
@@ -126,17 +126,18 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", len
 
     counts = docs.sparkSession.sparkContext.broadcast(sketch.count_keys(texts.select("text"), keys, SKETCH_WIDTH, 1))
     schema = f"id {texts.schema['id'].dataType.simpleString()}, n long, node binary, grams array<long>, places array<int>, spread array<int>, content binary"
-    sets = saved(texts.mapInArrow(lambda batches: _sets(batches, length, percent, counts), schema), "sets")
+    sets = texts.mapInArrow(lambda batches: _sets(batches, length, percent, counts), schema).withColumnRenamed("node", "set")
 
-    # Nodes get short keys; these are drawn once, when the table is written.
-    equal = sets.where("content is not null").select(F.col("node").alias("set"), "n", "grams", "places", "spread", "content").dropDuplicates(["set"])
-    nodes = saved(equal.withColumn("node", F.monotonically_increasing_id()), "nodes")
-    met = nodes.select("node", "n", F.explode(F.arrays_zip("grams", "places")).alias("at")).select("node", "n", F.col("at.grams").alias("gram"), F.col("at.places").alias("place"))
+    # Rows get short keys, drawn once, when the table is written. One row stands for all with an equal
+    # set, so whole sets stay where they were written until a pair needs them.
+    sets = saved(sets.withColumn("node", F.monotonically_increasing_id()), "sets")
+    nodes = saved(sets.where("content is not null").groupBy("set").agg(F.min("node").alias("node")), "nodes")
+    met = sets.select("node", "n", "grams", "places").join(nodes, "node", "left_semi").select("node", "n", F.explode(F.arrays_zip("grams", "places")).alias("at")).select("node", "n", F.col("at.grams").alias("gram"), F.col("at.places").alias("place"))
     groups = met.groupBy("gram").agg(F.count("*").alias("size"), F.min(F.struct("place", "n", "node")).alias("hub")).where("size > 1")
     met = saved(met.join(groups.select("gram", F.col("hub.node").alias("hub")), "gram"), "met")
 
     pairs = met.alias("x").join(met.where("node = hub").alias("y"), "gram").where((F.col("x.node") != F.col("y.node")) & _possible(percent))
-    links = _linked(pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")), nodes, percent)
+    links = _linked(pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")), sets, percent)
     roots = components(links)
 
     # What is left: pairs that share an n-gram and aren't connected yet, other than those with a hub.
@@ -146,15 +147,15 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", len
     met = saved(met.join(mixed.select("gram", "main"), "gram"), "met")
     split = (F.col("x.group") != F.col("y.group")) & ((F.col("y.group") == F.col("y.main")) | (F.col("x.node") < F.col("y.node"))) & (F.col("y.node") != F.col("y.hub"))
     pairs = met.where("group <> main").alias("x").join(met.alias("y"), "gram").where(split & _possible(percent))
-    more = _linked(pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")), nodes, percent)
+    more = _linked(pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")), sets, percent)
     if not more.isEmpty():
         roots = components(links.union(more))
 
-    named = nodes.select("node", F.col("set")).join(roots, "node").select(F.col("set").alias("node"), "root")
-    members = sets.where("node is not null").groupBy("node").agg(F.min("id").alias("low")).join(named, "node", "left")
-    members = members.withColumn("group", F.coalesce(F.col("root").cast("string").cast("binary"), "node"))
-    named = members.join(members.groupBy("group").agg(F.min("low").alias("component_id")), "group").select("node", "component_id")
-    return sets.select("id", "n", "node").join(named, "node", "left").select(F.col("id").alias(id), F.col("n").alias("n_shingles"), F.coalesce(F.when(F.col("id").isNotNull(), F.col("component_id")), "id").alias("component_id"))
+    named = nodes.join(roots, "node").select("set", "root")
+    members = sets.where("set is not null").groupBy("set").agg(F.min("id").alias("low")).join(named, "set", "left")
+    members = members.withColumn("group", F.coalesce(F.col("root").cast("string").cast("binary"), "set"))
+    named = members.join(members.groupBy("group").agg(F.min("low").alias("component_id")), "group").select("set", "component_id")
+    return sets.select("id", "n", "set").join(named, "set", "left").select(F.col("id").alias(id), F.col("n").alias("n_shingles"), F.coalesce(F.when(F.col("id").isNotNull(), F.col("component_id")), "id").alias("component_id"))
 
 
 def near_duplicates_report(spark: SparkSession, folder: str) -> DataFrame:
