@@ -14,10 +14,12 @@ merge one that reuses an expensive expression.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions import device as D
+from tarmac.operators.graph import components
+from tarmac.sources.scratch import written
 
 ON_ERROR = ("drop", "fail")
 
@@ -43,16 +45,20 @@ def split_lines(lines: DataFrame) -> DataFrame:
 
 
 def _checked(lines: DataFrame) -> DataFrame:
-    """``(value, ind, _reported_at, _elements, _valid)`` for every line, parsing each payload once."""
-    split = lines.select("value", D.device_id(F.col("value")).alias("ind"), D.payload(F.col("value")).alias("_payload"))
-    wrapped = split.select("value", "ind", "_payload", D.wrapped_parse(F.col("_payload")).alias("_wrapped"))
-    document = wrapped.select("value", "ind", D.single_value(F.col("_payload"), F.col("_wrapped")).alias("_doc"))
+    """``(value, ind, _reported_at, _reported_text, _elements, _valid)`` and the other columns of
+    ``lines`` for every line, parsing each payload once."""
+    kept = lines.columns
+    split = lines.select(*kept, D.device_id(F.col("value")).alias("ind"), D.payload(F.col("value")).alias("_payload"))
+    wrapped = split.select(*kept, "ind", "_payload", D.wrapped_parse(F.col("_payload")).alias("_wrapped"))
+    document = wrapped.select(*kept, "ind", D.single_value(F.col("_payload"), F.col("_wrapped")).alias("_doc"))
     elements = document.select(
-        "value", "ind", D.reported_at(F.col("_doc")).alias("_reported_at"), D.objects_array(F.col("_doc")).alias("_elements")
-    )
-    return elements.select(
-        "value", "ind", "_reported_at", "_elements", D.elements_are_valid(F.col("_elements")).alias("_valid")
+        *kept,
+        "ind",
+        D.reported_at(F.col("_doc")).alias("_reported_at"),
+        F.try_variant_get(F.col("_doc"), "$.reported_at", "string").alias("_reported_text"),
+        D.objects_array(F.col("_doc")).alias("_elements"),
     )
+    return elements.select("*", D.elements_are_valid(F.col("_elements")).alias("_valid"))
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -197,6 +203,88 @@ def latest_configs(lines: DataFrame, order: str = "compat") -> DataFrame:
     return latest.select("ind", "_latest.reported_at", "_latest.configs").where(F.col("reported_at").isNotNull())
 
 
+def timely_configs(uploads: DataFrame, order: str = "compat", ahead_seconds: int = 3600) -> DataFrame:
+    """``(ind, reported_at, valid_from, configs)`` of every uploaded line that tells its device's wiring.
+
+    That takes a valid line with at least one non-empty pin set and a readable ``reported_at`` at
+    most ``ahead_seconds`` after ``uploaded_at`` (seconds since 1970): a clock that runs further
+    ahead is wrong. ``valid_from`` is ``reported_at`` as written.
+    """
+    labels = F.transform(
+        D.leaf_values(D.typed_values(F.col("_elements")), "hvac_pins"), lambda pins: D.config_label(D.token_set(pins), order)
+    )
+    timely = F.col("_valid") & (F.unix_seconds("_reported_at") <= F.col("uploaded_at") + ahead_seconds)
+    per_line = _checked(marker_lines(uploads.select("value", "uploaded_at"))).select(
+        "ind",
+        F.col("_reported_at").alias("reported_at"),
+        F.col("_reported_text").alias("valid_from"),
+        F.when(timely, F.array(F.filter(labels, lambda label: label != ""))).alias("_configs"),
+    )
+    picked = per_line.select("ind", "reported_at", "valid_from", F.explode_outer("_configs").alias("configs"))
+    return picked.where(F.size("configs") > 0)
+
+
+def config_periods(uploads: DataFrame, order: str = "compat") -> DataFrame:
+    """``(ind, valid_from, valid_to, configs, reports)``: each period of unchanged wiring of a device.
+
+    Lines of a device with the same ``reported_at`` form one report of their distinct labels, and
+    neighbouring reports with equal labels one period. It ends where the next one starts; the
+    last has no end. Arrival order and repeated lines don't matter.
+
+    A device may send a large share of the log, so reports are compared within one device and UTC
+    day. What passes from day to day is one row per device and day: the last labels, the number
+    of reports so far and the next day's first change.
+    """
+    reports = (
+        timely_configs(uploads, order)
+        .groupBy("ind", "reported_at")
+        .agg(F.min("valid_from").alias("valid_from"), F.sort_array(F.array_distinct(F.flatten(F.collect_set("configs")))).alias("configs"))
+        .withColumn("day", utc_day(F.col("reported_at")))
+    )
+    in_day, by_day = Window.partitionBy("ind", "day").orderBy("reported_at"), Window.partitionBy("ind").orderBy("day")
+    days = reports.groupBy("ind", "day").agg(F.max_by("configs", "reported_at").alias("last"), F.count(F.lit(1)).alias("n"))
+    days = days.select(
+        "ind",
+        "day",
+        F.lag("last").over(by_day).alias("before"),
+        (F.sum("n").over(by_day) - F.col("n")).alias("earlier"),
+        F.sum("n").over(Window.partitionBy("ind")).alias("total"),
+    )
+    placed = reports.join(days, ["ind", "day"]).select(
+        "*",
+        F.coalesce(F.lag("configs").over(in_day), "before").alias("previous"),
+        (F.col("earlier") + F.row_number().over(in_day)).alias("place"),
+    )
+    starts = placed.where(~F.col("configs").eqNullSafe(F.col("previous"))).withColumn("start", F.struct("place", "valid_from"))
+    firsts = starts.groupBy("ind", "day").agg(F.min("start").alias("first"))
+    firsts = firsts.select("ind", "day", F.lead("first").over(by_day).alias("later"))
+    following = F.coalesce(F.lead("start").over(in_day), F.col("later"))
+    periods = starts.join(firsts, ["ind", "day"]).withColumn("next", following)
+    return periods.select(
+        "ind",
+        "valid_from",
+        F.col("next.valid_from").alias("valid_to"),
+        "configs",
+        (F.coalesce("next.place", F.col("total") + 1) - F.col("place")).alias("reports"),
+    )
+
+
+def email_groups(contact_rows: DataFrame) -> DataFrame:
+    """``(ind, group_id, devices)``: devices that reported the same email, directly or through others.
+
+    ``contact_rows`` holds ``ind`` and ``email``; empty and NULL emails link nothing. ``group_id`` is
+    the smallest ``ind`` of the group and ``devices`` its size. Each device is linked to the smallest
+    device with the same email, so an email that very many share costs one link for each of them.
+    """
+    pairs = written(contact_rows.select("ind", "email").distinct(), "device-emails")
+    shared = pairs.where("email <> ''")
+    hubs = shared.groupBy("email").agg(F.min("ind").alias("hub"))
+    roots = components(shared.join(hubs, "email").select(F.col("ind").alias("a"), F.col("hub").alias("b")))
+    devices = pairs.select("ind").distinct().join(roots.withColumnRenamed("node", "ind"), "ind", "left")
+    grouped = written(devices.select("ind", F.coalesce("root", "ind").alias("group_id")), "device-groups")
+    return grouped.join(grouped.groupBy("group_id").agg(F.count(F.lit(1)).alias("devices")), "group_id").select("ind", "group_id", "devices")
+
+
 def utc_day(ts: Column) -> Column:
     """The UTC calendar day of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))

@@ -125,3 +125,27 @@ def unmatched(df: DataFrame, key: str, reference: DataFrame, ref_key: str, small
     if small_reference:
         ref = broadcast_if_small(ref)
     return df.join(ref, df[key] == ref["_ref"], "left_anti")
+
+
+def changed_rows(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """``(key, change, changed_columns)``: every row added, removed or changed between two versions of a table.
+
+    Rows are matched by ``key``, which no version holds twice. ``changed_columns`` names the columns that
+    differ, in table order; it is empty for added and removed rows, and unchanged rows are left out.
+    NULL equals only NULL, and text is compared exactly. Both versions need the same columns.
+    """
+    if set(old.columns) != set(new.columns):
+        raise ValueError(f"the versions differ in the columns {', '.join(sorted(set(old.columns) ^ set(new.columns)))}")
+    values = [c for c in new.columns if c != key]
+    before = old.select(key, F.struct(*values).alias("_old"))
+    after = new.select(key, F.struct(*values).alias("_new"))
+    both = before.join(after, key, "full_outer")
+    differing = F.array_compact(
+        F.array(*[F.when(~F.col("_old")[c].eqNullSafe(F.col("_new")[c]), F.lit(c)) for c in values])
+    )
+    change = F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed").otherwise("changed")
+    none = F.array().cast("array<string>")
+    compared = both.select(
+        key, change.alias("change"), F.when(change == "changed", differing).otherwise(none).alias("changed_columns")
+    )
+    return compared.where((F.col("change") != "changed") | (F.size("changed_columns") > 0))

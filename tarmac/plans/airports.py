@@ -158,6 +158,47 @@ GROUP BY upper(trim(surface)), surface
 
 # --- Reports over DataFrames -------------------------------------------------
 
+# Open airports and runways per country; copies of a runway count once.
+COUNTRY_INFRASTRUCTURE_REPORT_SQL = """
+WITH open_airports AS (SELECT * FROM airports WHERE type IS DISTINCT FROM 'closed'),
+     open_runways AS (SELECT DISTINCT id, airport_ref, length_ft, lighted FROM runways WHERE closed = 0)
+SELECT c.code, c.name,
+       COUNT(DISTINCT a.id) AS airports,
+       COUNT(DISTINCT a.id) FILTER (WHERE a.scheduled_service = 'yes') AS scheduled,
+       COUNT(r.id) AS runways,
+       MAX(r.length_ft) AS longest_ft,
+       COUNT(r.id) FILTER (WHERE r.lighted = 1) / NULLIF(COUNT(r.id), 0)::DOUBLE AS lighted_share
+FROM countries c
+LEFT JOIN open_airports a ON a.iso_country = c.code
+LEFT JOIN open_runways r ON r.airport_ref = a.id
+GROUP BY c.code, c.name
+"""
+
+
+def country_infrastructure_report(countries: DataFrame, airports: DataFrame, runways: DataFrame) -> DataFrame:
+    """``(code, name, airports, scheduled, runways, longest_ft, lighted_share)``, one row per country.
+
+    Only open airports and open runways count, and copies of a runway count once. Counts are 0 and
+    the other figures NULL where a country has nothing to count. Runways are summed up per airport
+    and airports per country before each join, so no country is gathered in one task.
+    """
+    open_runways = runways.where("closed = 0").select("id", "airport_ref", "length_ft", "lighted").dropDuplicates(["id"])
+    per_airport = open_runways.groupBy(F.col("airport_ref").alias("id")).agg(
+        F.count(F.lit(1)).alias("runways"), F.max("length_ft").alias("longest_ft"), F.count_if(F.col("lighted") == 1).alias("lit")
+    )
+    open_airports = airports.where(~F.col("type").eqNullSafe("closed")).select("id", "iso_country", "scheduled_service")
+    per_country = open_airports.join(per_airport, "id", "left").groupBy(F.col("iso_country").alias("code")).agg(
+        F.count(F.lit(1)).alias("airports"),
+        F.count_if(F.col("scheduled_service") == "yes").alias("scheduled"),
+        F.sum("runways").alias("runways"),
+        F.max("longest_ft").alias("longest_ft"),
+        F.sum("lit").alias("lit"),
+    )
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("airports", "scheduled", "runways")]
+    return countries.select("code", "name").join(per_country, "code", "left").select(
+        "code", "name", *counts, "longest_ft", (F.col("lit") / F.col("runways")).alias("lighted_share")
+    )
+
 
 def airport_country_join(countries: DataFrame, airports: DataFrame) -> DataFrame:
     """Each airport with a matching country: ``(airport_id, airport_name, code, country_name)``."""
@@ -373,3 +414,7 @@ def airports_orphan_countries_query(spark: SparkSession, folder: str) -> DataFra
 
 def runways_orphan_airports_query(spark: SparkSession, folder: str) -> DataFrame:
     return runways_orphan_airports(*_load(spark, folder, "airports", "runways"))
+
+
+def country_infrastructure_report_query(spark: SparkSession, folder: str) -> DataFrame:
+    return country_infrastructure_report(*(read_table(spark, folder, t) for t in ("countries", "airports", "runways")))

@@ -145,5 +145,13 @@ def device_config_daily_counts_query(spark: SparkSession, folder: str) -> DataFr
     return OD.daily_counts(_wiring_lines(spark, folder), "compat")
 
 
+def device_config_periods_query(spark: SparkSession, folder: str) -> DataFrame:
+    return OD.config_periods(read_table(spark, folder, "device_uploads"))
+
+
+def device_email_groups_query(spark: SparkSession, folder: str) -> DataFrame:
+    return OD.email_groups(OD.contacts(_wiring_lines(spark, folder)))
+
+
 def device_histogram_lines_query(spark: SparkSession, folder: str) -> DataFrame:
     return histogram_lines(histogram(OD.wiring_records(_wiring_lines(spark, folder), "compat")))

@@ -1,7 +1,7 @@
 """CSV sources and sinks for the airport tables and reports.
 
 Reading keeps the airport export's conventions: a header line, ``"`` quoting,
-leading blanks of values dropped and empty fields read as NULL. Types are
+leading blanks of unquoted values dropped and empty fields read as NULL. Types are
 inferred only when no schema is given; production jobs pass the schema from
 ``tarmac.sources.tables`` so no inference pass runs and identifiers such as
 ``09`` stay text.
@@ -12,12 +12,15 @@ was there, without the ``_SUCCESS`` marker.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Options of the export reader: header line, double-quote quoting with quotes
-# doubled inside quoted fields, leading blanks of values dropped.
+# doubled inside quoted fields, leading blanks of unquoted values dropped.
 READ_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -25,9 +28,6 @@ READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "true",
 }
 
-# Characters a value may start with that count as leading blanks.
-_BLANKS = (" ", "\t", "\n", "\r", "\f", "\u000b")
-
 # Hadoop committer flag that suppresses the _SUCCESS marker file.
 NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
@@ -37,26 +37,6 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def _strip_leading_blanks(df: DataFrame) -> DataFrame:
-    """Drop leading blanks of every string column, quoted values included.
-
-    The CSV parser already drops them from unquoted values; a value that had to
-    be quoted (because it holds a comma or a quote) keeps them, so the same rule
-    is applied after parsing. Empty results become NULL like empty fields.
-    """
-    cols = []
-    for field in df.schema.fields:
-        if isinstance(field.dataType, T.StringType):
-            value = column(field.name)
-            # Only values that start with a blank pay for the regular expression.
-            starts_blank = F.substring(value, 1, 1).isin(*_BLANKS)
-            stripped = F.when(starts_blank, F.regexp_replace(value, r"^\s+", "")).otherwise(value)
-            cols.append(F.when(stripped == "", F.lit(None)).otherwise(stripped).alias(field.name))
-        else:
-            cols.append(column(field.name))
-    return df.select(*cols)
-
-
 def read_csv(
     spark: SparkSession,
     path: str | list[str],
@@ -68,7 +48,7 @@ def read_csv(
     With ``schema`` each of its columns is taken from the header's column of that
     name, wherever it stands, and other columns are ignored; no inference pass
     runs. A missing column is an error, and a value that doesn't read as its
-    column's type becomes NULL. Files read together must have the same header.
+    column's type becomes NULL. Files read together must have the same header; ``merge_csv`` reads others.
     Without ``schema``, types are inferred from the data like the original
     export reader did. Extra ``options`` override the defaults in
     ``READ_OPTIONS``; pass ``multiLine=True`` for values with line breaks.
@@ -77,14 +57,33 @@ def read_csv(
     opts.update({k: str(v) for k, v in options.items()})
     reader = spark.read.options(**opts)
     if schema is None:
-        return _strip_leading_blanks(reader.option("inferSchema", "true").csv(path))
+        return reader.option("inferSchema", "true").csv(path)
     wanted = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
     rows = reader.csv(path)
     missing = [name for name in wanted.names if name not in rows.columns]
     if missing:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}; its header has {', '.join(rows.columns)}")
     typed = [column(f.name).try_cast(f.dataType).alias(f.name) for f in wanted.fields]
-    return _strip_leading_blanks(rows.select(*typed))
+    return rows.select(*typed)
+
+
+def merge_csv(spark: SparkSession, folder: str, schema: T.StructType | str, **options: str) -> DataFrame:
+    """Read all headed CSV files of a folder as one table, each by its own header.
+
+    Columns may stand in another order in each file, and a file may have others besides. The files
+    are grouped by header and each group is read by ``read_csv``, so a file that lacks a needed column
+    is an error. Only the files' paths and first records are looked at before.
+    """
+    paths = [row.path for row in spark.read.format("binaryFile").load(folder).select("path").collect()]
+    if not paths:
+        raise ValueError(f"{folder} holds no files")
+    opts = READ_OPTIONS | {k: str(v) for k, v in options.items()}
+    with ThreadPoolExecutor(8) as pool:
+        headers = pool.map(lambda path: tuple(spark.read.options(**opts).csv(path).columns), paths)
+        same: dict[tuple[str, ...], list[str]] = {}
+        for path, header in zip(paths, headers):
+            same.setdefault(header, []).append(path)
+    return reduce(DataFrame.unionAll, [read_csv(spark, group, schema, **options) for group in same.values()])
 
 
 def in_one_partition(df: DataFrame) -> DataFrame:

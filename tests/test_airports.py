@@ -111,6 +111,7 @@ ORACLES = [
     ("top_runway_idents", A.top_runway_idents_query, A.TOP_RUNWAY_IDENTS_SQL, True),
     ("runway_rows_distinct", A.runway_rows_distinct_query, A.RUNWAY_ROWS_DISTINCT_SQL, False),
     ("runway_surface_spellings", A.runway_surface_spellings_query, A.RUNWAY_SURFACE_SPELLINGS_SQL, False),
+    ("country_infrastructure_report", A.country_infrastructure_report_query, A.COUNTRY_INFRASTRUCTURE_REPORT_SQL, False),
     ("airports_orphan_countries", A.airports_orphan_countries_query, A.AIRPORTS_ORPHAN_COUNTRIES_SQL, False),
     ("runways_orphan_airports", A.runways_orphan_airports_query, A.RUNWAYS_ORPHAN_AIRPORTS_SQL, False),
 ]

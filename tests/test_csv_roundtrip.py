@@ -30,7 +30,7 @@ def test_published_csv_reads_back_trimmed_with_empty_as_null(spark, rows):
 
 @settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=st.lists(st.tuples(TEXT, TEXT), min_size=1, max_size=60))
-def test_export_reader_drops_leading_blanks_keeps_the_rest(spark, rows):
+def test_export_reader_drops_leading_blanks_of_unquoted_values(spark, rows):
     from tarmac.sources.csv import read_csv
 
     source = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/export"
@@ -43,7 +43,7 @@ def test_export_reader_drops_leading_blanks_keeps_the_rest(spark, rows):
     def expected(value):
         if value is None:
             return None
-        kept = value.lstrip(" ")
+        kept = value if "," in value or '"' in value else value.lstrip(" ")
         return kept if kept else None
 
     assert back == {i: (expected(a), expected(b)) for i, (a, b) in enumerate(rows)}

@@ -1,10 +1,11 @@
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tarmac.operators.ordering import number_rows
-from tarmac.sources.csv import read_csv, read_csv_rows, write_csv
+from tarmac.sources.csv import merge_csv, read_csv, read_csv_rows, write_csv
 from tarmac.sources.tables import RUNWAYS_SCHEMA
 from tarmac.sources.text import read_lines, read_lines_numbered, write_lines
 
@@ -58,7 +59,7 @@ def test_countries_inferred(spark, scratch):
     assert got[4].code == "NA"
     assert got[5].name == "Россия" and got[6].name == "مصر"
     assert got[7].name == 'Say "hi"'
-    assert got[8].name == "Spaced" and got[8].keywords is None
+    assert got[8].name == "  Spaced" and got[8].keywords is None
 
 
 def test_runways_with_schema(spark, scratch):
@@ -68,10 +69,21 @@ def test_runways_with_schema(spark, scratch):
     assert got[0] == got[1]
     assert got[0][7:9] == ("ASP ", "09")
     assert got[2][2] is None and got[2][7] is None and got[2][8] == "9"
-    assert got[3][2] == "EA,3" and got[3][7] == "asp, gravel"
+    assert got[3][2] == " EA,3" and got[3][7] == "asp, gravel"
     assert got[0][11] == 90.5 and got[3][9] == 1.5
 
 
+def test_merge_reads_each_file_by_its_own_header(spark, scratch):
+    folder = os.path.join(scratch, "two exports")
+    write_file(folder, "a.csv", 'id,ident\n1,"09"\n2," x, y"\n')
+    write_file(folder, "b.csv", 'note.old,ident,id\n"a,\nb","",3\n"c","9",4\n')
+    got = merge_csv(spark, folder, "id bigint, ident string", multiLine=True)
+    assert sorted(tuple(r) for r in got.collect()) == [(1, "09"), (2, " x, y"), (3, None), (4, "9")]
+    write_file(folder, "c.csv", "id,name\n5,z\n")
+    with pytest.raises(ValueError, match="c.csv.*lacks the columns ident"):
+        merge_csv(spark, folder, "id bigint, ident string", multiLine=True)
+
+
 def test_csv_sink_single_file_header_overwrite(spark, scratch):
     target = os.path.join(scratch, "report")
     df = spark.createDataFrame([("b", None), ("  a ", "x"), ("c", "")], "name string, surface string")
