@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm import sketch
@@ -31,6 +31,8 @@ from tarmac.llm.words import Words, inside_text, mix, runs, text_slices
 SKETCH_WIDTH = 1 << 27
 #: Hash ranges over which a set's n-grams are counted for the last filter.
 PARTS = 16
+#: N-grams before a shared one that tell whether its pair has met already.
+LOOK_BACK = 4
 
 
 def _grams(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -144,8 +146,10 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", len
     group = F.coalesce("root", "node")
     met = met.join(roots, "node", "left").withColumn("group", group).drop("root")
     mixed = met.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.max(F.when(F.col("node") == F.col("hub"), F.col("group"))).alias("main")).where("low <> high")
-    met = saved(met.join(mixed.select("gram", "main"), "gram"), "met")
-    split = (F.col("x.group") != F.col("y.group")) & ((F.col("y.group") == F.col("y.main")) | (F.col("x.node") < F.col("y.node"))) & (F.col("y.node") != F.col("y.hub"))
+    # A pair that shares several n-grams is taken at one of them: not where both have a common n-gram just before.
+    before = F.collect_list("gram").over(Window.partitionBy("node").orderBy("place").rowsBetween(-LOOK_BACK, -1))
+    met = saved(met.join(mixed.select("gram", "main"), "gram").withColumn("before", before), "met")
+    split = (F.col("x.group") != F.col("y.group")) & ((F.col("y.group") == F.col("y.main")) | (F.col("x.node") < F.col("y.node"))) & (F.col("y.node") != F.col("y.hub")) & ~F.arrays_overlap("x.before", "y.before")
     pairs = met.where("group <> main").alias("x").join(met.alias("y"), "gram").where(split & _possible(percent))
     more = _linked(pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")), sets, percent)
     if not more.isEmpty():
