@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
 
 import pyarrow as pa
@@ -40,29 +41,112 @@ STOP_WORDS = frozenset(
 _BLOCK = frozenset("address article aside blockquote body button caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre section select summary table tbody td tfoot th thead tr ul".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset("iframe math noscript object script style svg template textarea title".split())
-_FURNITURE = frozenset("aside button dialog footer form menu nav select".split())
-_NAMED = re.compile(
-    r"(?:^|[\s_\"'=-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|disqus|footer|login|menu|modal|nav|navbar|navigation"
-    r"|newsletter|notice|popup|promo|promoted|related|replies|respond|share|sharing|sidebar|signup|social|sponsored|subscribe|toolbar|widget)(?=$|[\s_\"'-])",
-    re.I,
+#: These never hold main text, unless a <main> stands in them.
+_APART = frozenset("aside button dialog footer menu nav select".split())
+#: What these are called says nothing of the text in them.
+_UNNAMED = frozenset("body h1 h2 h3 h4 h5 h6 html main".split())
+
+
+def _naming(words: str) -> re.Pattern[str]:
+    """Finds one of `words` in a name, but not in one for a layout or a state, such as no-sidebar or comments-open."""
+    return re.compile(
+        rf"(?:^|[\s_-])(?<!\bno[_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?:{words})(?=$|[\s_-])(?![_-](?:open|closed|off|enabled|disabled)\b)", re.I
+    )
+
+
+_COMMENTS = _naming("comments?|disqus|replies|respond")
+_NAMED = _naming(
+    "ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|disqus|footer|login|menu|modal|nav|navbar|navigation"
+    "|newsletter|notice|popup|promo|promoted|related(?![_-](?:work|research|literature|studies))|replies|respond|share|sharing|sidebar|signup|social|sponsored|subscribe|toolbar|widget"
 )
-_MARK = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+_MARK = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>"']++|"[^"<]*+"|'[^'<]*+')*+|[^>]*)>|<[!?/][^>]*>|<[/!?a-zA-Z][^>]*\Z""", re.S)
 
 TEXT, OTHER, OPEN = 1, -1, 0
 
 
-def blocks(html: str) -> Iterator[tuple[str, int, int]]:
+#: An article with this share of the longest one's text is main content too, rather than a teaser.
+MAIN_SHARE = 0.25
+
+
+@dataclass(slots=True, eq=False)
+class _Element:
+    """A block-level element: its names, the size of the text in it that may be main text, and what its place says."""
+
+    tag: str
+    parent: _Element | None
+    names: str = ""
+    comments: bool = False
+    size: int = 0
+    main: bool = False
+    place: int = OPEN
+
+
+def _element(tag: str, parent: _Element, attributes: str) -> _Element:
+    marks = {} if tag in _UNNAMED else {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _MARK.finditer(attributes)}
+    # A section's id is mostly made from its heading, and so tells its topic.
+    if "id" in marks and (tag == "section" or "section" in marks.get("class", "").split()) and not _COMMENTS.search(marks["id"]):
+        del marks["id"]
+    names = " ".join(marks.values())
+    return _Element(tag, parent, names, bool(names and _COMMENTS.search(names)))
+
+
+def _mark_main(elements: list[_Element]) -> None:
+    """Set `main` on what is or holds main content: <main>, and the articles that aren't teasers or comments."""
+    aside, comments = {elements[0]: False}, {elements[0]: False}
+    for e in elements[1:]:
+        aside[e] = aside[e.parent] or e.tag in _APART
+        comments[e] = comments[e.parent] or e.comments
+    articles = [e for e in elements if e.tag == "article" and e.size and not aside[e]]
+    articles = [e for e in articles if not comments[e]] or articles
+    least = MAIN_SHARE * max((e.size for e in articles), default=0)
+    for e in [e for e in elements if e.tag == "main" and e.size] + [e for e in articles if e.size >= least]:
+        e.main = True
+    for e in reversed(elements[1:]):
+        e.parent.main |= e.main
+
+
+def _place(elements: list[_Element]) -> None:
+    """Decide on every element, outer ones first.
+
+    Menus, forms, adverts and the like are no text, known by tag or name. But a form, a header or a
+    name doesn't count on an element around the main content. Where no article tells what that is,
+    and within an article, it is what holds more than half of the text, unless it is called comments.
+    """
+    for e in reversed(elements[1:]):
+        if e.tag not in _APART and not e.comments:
+            e.parent.size += e.size
+    _mark_main(elements)
+    whole = {elements[0]: 0 if elements[0].main else elements[0].size}
+    for e in elements[1:]:
+        outer = e.parent.place
+        whole[e] = e.size if e.tag in ("article", "main") else whole[e.parent]
+        most = e.tag != "article" and not e.comments and 0 < whole[e] < 2 * e.size
+        if e.tag == "main":
+            e.place = TEXT
+        elif outer == OTHER or e.tag in _APART:
+            e.place = OTHER
+        elif (e.tag == "form" and not (e.main or most)) or (e.tag == "header" and not (e.main or outer == TEXT)):
+            e.place = OTHER
+        elif e.names and not (e.main or most) and _NAMED.search(e.names):
+            e.place = OTHER
+        else:
+            e.place = TEXT if e.tag == "article" else outer
+
+
+def blocks(html: str) -> list[tuple[str, int, int]]:
     """The page's blocks in order: text, number of characters inside links, and what its place says of it."""
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
-    stack: list[tuple[str, int]] = []
-    place = OPEN
+    inside = _Element("", None)
+    elements, found = [inside], []
 
-    def taken() -> tuple[str, int, int]:
+    def take() -> None:
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
-        return text, linked, place
+        if text:
+            found.append((text, linked, inside))
+            inside.size += max(1, len(text) - linked)
 
     while at < len(html):
         tag = _TAG.search(html, at)
@@ -84,25 +168,19 @@ def blocks(html: str) -> Iterator[tuple[str, int, int]]:
             parts.append(" ")
         if name not in _BLOCK:
             continue
-        if (block := taken())[0]:
-            yield block
+        take()
         linked = 0
         if closing:
-            if any(name == opened for opened, _ in stack):
-                while True:
-                    opened, place = stack.pop()
-                    if opened == name:
-                        break
+            opened = inside
+            while opened.parent and opened.tag != name:
+                opened = opened.parent
+            inside = opened.parent or inside
         elif name not in _EMPTY and name != "p":
-            stack.append((name, place))
-            inside = place == TEXT
-            marks = " ".join(_MARK.findall(tag[3]))
-            if name in _FURNITURE or (_NAMED.search(marks) if marks else False) or (name == "header" and not inside):
-                place = OTHER
-            elif name in ("article", "main") and place != OTHER:
-                place = TEXT
-    if (block := taken())[0]:
-        yield block
+            inside = _element(name, inside, tag[3])
+            elements.append(inside)
+    take()
+    _place(elements)
+    return [(text, linked, element.place) for text, linked, element in found]
 
 
 def _first_label(text: str, linked: int, place: int) -> int:
@@ -119,7 +197,7 @@ def _first_label(text: str, linked: int, place: int) -> int:
 
 def main_text(html: str) -> str:
     """The text blocks of a page, one per line."""
-    found = list(blocks(html))
+    found = blocks(html)
     labels = [_first_label(*block) for block in found]
     before, after = [], []
     for side, order in ((before, range(len(labels))), (after, reversed(range(len(labels))))):

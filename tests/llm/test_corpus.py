@@ -168,6 +168,36 @@ def test_main_text():
     assert html.main_text("") == html.main_text("<p") == ""
 
 
+PROSE = "This is the text of a page that is about some of the things we have."
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body class='single-post no-sidebar'><article><p>{}</p></article></body>",
+        "<html class=cookies><body id=menu><div><p>{}</p></div></body></html>",
+        "<div class='sidebar layout'><main><p>{}</p></main><div class=sidebar>More</div></div>",
+        "<div class=widget><article class='post share'><p>{}</p></article></div>",
+        "<form id=page><nav><a href=/>Home</a></nav><article><p>{}</p></article></form>",
+        "<form id=page><div><p>{}</p></div><div class=menu>Home</div></form>",
+        "<div class='sidebar wrapper'><div><p>{}</p></div><div class=sidebar>More</div></div>",
+        "<article><div class='body share'><p>{}</p></div><div class=share>Post it</div></article>",
+        "<nav><a href=/>Home</a><main><p>{}</p></main>",
+        "<article><p>{}</p></article><section class=related><article>Next</article></section>",
+        "<article><p>{0}</p></article><div id=comments><article class=comment>{0} {0}</article></div>",
+        "<article><p>{}</p></article><form>Your name</form><aside><article>Next</article></aside>",
+    ],
+)
+def test_main_text_in_named_wrappers(page):
+    assert html.main_text(page.format(PROSE)) == PROSE
+
+
+def test_main_text_keeps_sections_named_by_topic():
+    page = f"""<article><p>{PROSE}</p><h2 id="related-work">Related work</h2><section id="related-work"><p>Others.</p></section>
+    <section id="cookies"><h2 class="banner">Cookies</h2></section><div id="sharing" class="section level2">Sharing</div><section id="comments">I like it</section></article>"""
+    assert html.main_text(page) == f"{PROSE}\nRelated work\nOthers.\nCookies\nSharing"
+
+
 def test_quality_model_learns_an_interaction():
     x = np.random.default_rng(0).random((4000, 3))
     y = ((x[:, 0] > 0.5) ^ (x[:, 1] > 0.5)).astype(float)
