@@ -41,6 +41,8 @@ STOP_WORDS = frozenset(
 _BLOCK = frozenset("address article aside blockquote body button caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre section select summary table tbody td tfoot th thead tr ul".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset("iframe math noscript object script style svg template textarea title".split())
+#: Of the unseen elements, only these have no content when their tag ends in a slash.
+_CLOSE_THEMSELVES = frozenset("math svg".split())
 #: These never hold main text, unless a <main> stands in them.
 _APART = frozenset("aside button dialog footer menu nav select".split())
 #: What these are called says nothing of the text in them.
@@ -159,7 +161,7 @@ def blocks(html: str) -> list[tuple[str, int, int]]:
         if not tag[2]:
             continue
         closing, name = bool(tag[1]), tag[2].lower()
-        if name in _UNSEEN and not closing:
+        if name in _UNSEEN and not closing and not (name in _CLOSE_THEMSELVES and tag[3].endswith("/")):
             end = re.compile(rf"</{name}\b[^>]*>", re.I).search(html, at)
             at = end.end() if end else len(html)
         elif name == "a":

@@ -198,6 +198,11 @@ def test_main_text_keeps_sections_named_by_topic():
     assert html.main_text(page) == f"{PROSE}\nRelated work\nOthers.\nCookies\nSharing"
 
 
+def test_main_text_after_empty_drawings():
+    page = "<article><p>One <svg class='icon'/>two <math/>three <svg><text>no</text></svg>four</p><script src=x />no</script></article>"
+    assert html.main_text(page) == "One two three four"
+
+
 def test_quality_model_learns_an_interaction():
     x = np.random.default_rng(0).random((4000, 3))
     y = ((x[:, 0] > 0.5) ^ (x[:, 1] > 0.5)).astype(float)
