@@ -32,21 +32,32 @@ RULES = {
 }
 
 
+#: Bits that hold a window's place where it is sorted in one number with its hash.
+PLACE_BITS = 24
+
+
 def _repeat_words(words: Column) -> Column:
     """Words in 3-word windows that occur more than once among `words`.
 
     Windows are sorted as single numbers, the upper bits of the hash with the window's place below,
-    which Spark does several times faster than with pairs. Neighbours then compare whole hashes.
+    which Spark does several times faster than with pairs. Pairs of whole hashes and places are
+    sorted only where a text has too many places for that, or different windows share the upper bits.
     """
-    bits = 24
+    bits = PLACE_BITS
     at = lambda x: x.bitwiseAND(F.lit((1 << bits) - 1)).cast("int")
+    upper = lambda x: F.shiftright(x, bits)
     hashes = F.transform(words, lambda w: F.xxhash64(w))
     window = lambda h: lambda x, i: F.xxhash64(x, F.get(h, i + 1), F.get(h, i + 2))
     windows = let(hashes, lambda h: F.slice(F.transform(h, window(h)), 1, F.greatest(F.size(h) - 2, F.lit(0))))
-    placed = lambda w: F.sort_array(F.transform(w, lambda x, i: F.shiftleft(F.shiftright(x, bits), bits).bitwiseOR(i.cast("long"))))
-    same = lambda w, x, y: (F.shiftright(x, bits) == F.shiftright(y, bits)) & (F.get(w, at(x)) == F.get(w, at(y)))
-    again = lambda w, s: lambda x, k: same(w, x, F.get(s, k - 1)) | same(w, x, F.get(s, k + 1))
-    places = let(windows, lambda w: let(placed(w), lambda s: F.sort_array(F.transform(F.filter(s, again(w, s)), at))))
+    beside = lambda s, key: F.filter(s, lambda x, k: (key(x) == key(F.get(s, k - 1))) | (key(x) == key(F.get(s, k + 1))))
+
+    pair = lambda x, i: F.struct(x.alias("hash"), i.alias("at"))
+    repeated = lambda pairs: let(F.sort_array(pairs), lambda s: F.transform(beside(s, lambda x: x["hash"]), lambda x: x["at"]))
+    placed = lambda w: F.sort_array(F.transform(w, lambda x, i: F.shiftleft(upper(x), bits).bitwiseOR(i.cast("long"))))
+    differs = lambda w, s: lambda x, k: (upper(x) == upper(F.get(s, k + 1))) & (F.get(w, at(x)) != F.get(w, at(F.get(s, k + 1))))
+    sure = lambda w, s: F.when(F.size(F.filter(s, differs(w, s))) == 0, F.transform(s, at)).otherwise(repeated(F.transform(s, lambda x: pair(F.get(w, at(x)), at(x)))))
+    short = lambda w: let(let(placed(w), lambda s: beside(s, upper)), lambda s: sure(w, s))
+    places = let(windows, lambda w: F.sort_array(F.when(F.size(w) <= 1 << bits, short(w)).otherwise(repeated(F.transform(w, pair)))))
     fresh = lambda p: lambda x, i: F.least(F.lit(3), F.coalesce(F.get(p, i + 1) - x, F.lit(3)))
     return let(places, lambda p: F.aggregate(F.transform(p, fresh(p)), F.lit(0), lambda total, n: total + n))
 

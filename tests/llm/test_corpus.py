@@ -101,6 +101,17 @@ def test_quality_rules(docs, texts):
     assert got[5].kept and got[12].base_failed
 
 
+def test_repeated_words_are_exact(spark, docs, texts, monkeypatch):
+    # The hashes of these two windows share their upper 40 bits.
+    rows = [(0, "w1482728 x y w2761922 x y w1482728 x y")]
+    assert rules.measured(spark.createDataFrame(rows, "doc_id long, text string")).first().n_repeat_words == 6
+    counts = lambda: {r.doc_id: r.n_repeat_words for r in rules.measured(docs).select("row.doc_id", "n_repeat_words").collect()}
+    usual = counts()
+    for bits in (4, 58):  # too few for the places of most texts; so many that most windows share the rest of the hash
+        monkeypatch.setattr(rules, "PLACE_BITS", bits)
+        assert counts() == usual
+
+
 def test_quality_rules_name_what_rejects(spark):
     words = [chr(97 + i // 26) + chr(97 + i % 26) for i in range(100)]
     rows = [" ".join(words), " ".join(words).upper(), " | ".join(words)]
