@@ -8,6 +8,7 @@ contained when the tiles cover enough of it, in whatever order they come.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -76,20 +77,31 @@ def contained_items(docs: DataFrame, items: DataFrame, id: str = "doc_id", text:
 
     Returns the document's id, the item's id, `n_words` of the item, how many of them the tiles
     cover, the number of tiles and the covered share, one row for each pair with at least `share`.
-    Words are runs of letters, digits and characters beyond ASCII; case is ignored.
+    Words are runs of letters, digits and characters beyond ASCII; case is ignored. In scripts
+    without blanks between words, such as Chinese or Thai, every character is a word.
 
-    Null and empty texts on either side match nothing, and neither do items of fewer than `length`
-    words. Of items with equal texts, the smallest id stands for all. Repeated documents each get
-    their rows. An empty table on either side gives an empty result.
+    An item of fewer than `length` words must stand in the document as a whole. Null and empty texts
+    on either side match nothing. Items with equal texts are all reported, and repeated documents
+    each get their rows. An empty table on either side gives an empty result.
     """
-    named = items.select(quoted(item).alias("template"), quoted(item_text).alias("text")).groupBy("text").agg(F.min("template").alias("template"))
-    grams = template_grams(named, length)
-    hits = shared_grams(docs, id, text, grams, length).select("key", "id", F.explode("hits").alias("hit")).select("key", "id", "hit.gram", "hit.at")
+    named = items.select(quoted(item).alias("item"), quoted(item_text).alias("text")).where("text is not null")
+    texts = named.select("text").distinct().select(F.xxhash64("text").alias("template"), "text")
+    grams = template_grams(texts, length, characters=True)
+    hits = shared_grams(docs, id, text, grams, length, characters=True).select("key", "id", F.explode("hits").alias("hit")).select("key", "id", "hit.gram", "hit.at")
     pairs = hits.join(grams, "gram").groupBy("key", "id", "template", "size").agg(F.collect_list(F.struct("at", "place")).alias("hits"))
     schema = T.StructType([pairs.schema["id"], pairs.schema["template"]]).add("size", "integer").add("n_covered", "integer").add("n_tiles", "integer")
     covered = F.col("n_covered") / F.col("size")
     found = pairs.drop("key").mapInArrow(_tiled(length), schema).where(covered >= share)
-    return found.select(F.col("id").alias(id), F.col("template").alias(item), F.col("size").alias("n_words"), "n_covered", "n_tiles", covered.alias("coverage"))
+
+    whole = {n: template_grams(texts, n, characters=True).where(F.col("size") == n) for n in range(1, length)}
+    sizes = reduce(DataFrame.union, whole.values()).select("size").distinct().collect() if whole else []  # fewer than `length` rows
+    for n in sorted(row.size for row in sizes):
+        hits = shared_grams(docs, id, text, whole[n], n, characters=True)
+        hits = hits.select("id", F.explode(F.array_distinct("hits.gram")).alias("gram"))
+        found = found.union(hits.join(whole[n], "gram").select("id", "template", "size", F.col("size").alias("n_covered"), F.lit(1).alias("n_tiles")))
+
+    found = found.join(named.select("item", F.xxhash64("text").alias("template")).distinct(), "template")
+    return found.select(F.col("id").alias(id), F.col("item").alias(item), F.col("size").alias("n_words"), "n_covered", "n_tiles", covered.alias("coverage"))
 
 
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,19 +22,19 @@ from tarmac.llm.words import BY_SYMBOLS, Words, inside_text, runs, text_slices
 SKETCH_WIDTH = 1 << 24
 
 
-def _grams(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[Words, np.ndarray, np.ndarray]:
-    words = Words(data, offsets, BY_SYMBOLS, latin=True)
+def _grams(data: np.ndarray, offsets: np.ndarray, length: int, characters: bool) -> tuple[Words, np.ndarray, np.ndarray]:
+    words = Words(data, offsets, BY_SYMBOLS, latin=True, characters=characters)
     at = np.flatnonzero(inside_text(words.first, len(words), length))
     return words, runs(words.hashes(), length)[at], at
 
 
-def template_grams(templates: DataFrame, length: int) -> DataFrame:
+def template_grams(templates: DataFrame, length: int, characters: bool = False) -> DataFrame:
     """Every word n-gram of (template, text): template, its size in words, the n-gram's hash and place."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, _, data, offsets in text_slices(batch.column("text")):
-                words, grams, at = _grams(data, offsets, length)
+                words, grams, at = _grams(data, offsets, length, characters)
                 text = words.texts()[at]
                 yield pa.record_batch(
                     {
@@ -49,12 +49,13 @@ def template_grams(templates: DataFrame, length: int) -> DataFrame:
     return templates.select("template", "text").mapInArrow(cut, schema)
 
 
-def shared_grams(docs: DataFrame, id: str, text: str, grams: DataFrame, length: int) -> DataFrame:
+def shared_grams(docs: DataFrame, id: str, text: str, grams: DataFrame, length: int, characters: bool = False) -> DataFrame:
     """For each document its id, its number of words and the n-grams it may share with `grams`.
 
     Returns (key, id, n_words, hits); a hit is the n-gram's hash and its place in the document.
     `key` tells rows apart even where ids repeat or are null. Words are runs of letters, digits and
-    characters beyond ASCII, in lower case. A null or empty text has no words.
+    characters beyond ASCII, in lower case; with `characters`, as for `grams`, scripts without blanks
+    have a word for each character. A null or empty text has no words.
     """
 
     def keys(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -65,7 +66,7 @@ def shared_grams(docs: DataFrame, id: str, text: str, grams: DataFrame, length:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, end, data, offsets in text_slices(batch.column("text")):
-                words, grams, at = _grams(data, offsets, length)
+                words, grams, at = _grams(data, offsets, length, characters)
                 hit = known.value.level(grams) > sketch.ABSENT
                 at, grams = at[hit], grams[hit]
                 bounds = np.searchsorted(at, words.first).astype(np.int32)

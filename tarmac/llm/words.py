@@ -82,13 +82,28 @@ def lower(data: np.ndarray) -> np.ndarray:
     return out
 
 
+def _unspaced(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the characters of scripts without blanks between words start and end in UTF-8 bytes.
+
+    These are Thai, Lao, Burmese, Khmer, Chinese and Japanese.
+    """
+    at = np.flatnonzero(data >= 0xE0)
+    a, b = data[at], data[at + 1]
+    within = lambda low, high: (b >= low) & (b <= high)
+    long = (a == 0xF0) & (b >= 0xA0)
+    found = long | ((a >= 0xE3) & (a <= 0xE9)) | ((a == 0xE0) & within(0xB8, 0xBB)) | ((a == 0xE1) & (within(0x80, 0x82) | within(0x9E, 0x9F)))
+    found |= ((a == 0xE2) & (b >= 0xBA)) | ((a == 0xEF) & (within(0xA4, 0xAB) | within(0xBD, 0xBE)))
+    return at[found], (at + 3 + long)[found]
+
+
 class Words:
     """The words of some texts: where each starts and ends in `data`, and which text holds it.
 
-    `first[i]` and `first[i + 1]` bound the words of text i. A null text has no words.
+    `first[i]` and `first[i + 1]` bound the words of text i. A null text has no words. With
+    `characters`, each character of a script without blanks between words is a word.
     """
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, table: np.ndarray = BY_BLANKS, fold: bool = False, latin: bool = False):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, table: np.ndarray = BY_BLANKS, fold: bool = False, latin: bool = False, characters: bool = False):
         self.data, self.offsets = (lower(data) if latin else data), offsets
         self.fold = fold
         inside = table[self.data]
@@ -96,6 +111,9 @@ class Words:
         edge[0] = edge[-1] = True
         edge[1:-1] = inside[1:] != inside[:-1]
         edge[offsets] = True
+        if characters:
+            for ends in _unspaced(self.data):
+                edge[ends] = True
         at = np.flatnonzero(edge)
         keep = inside[at[:-1]] if len(data) else np.zeros(0, bool)
         self.starts, self.ends = at[:-1][keep], at[1:][keep]

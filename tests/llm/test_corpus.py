@@ -155,6 +155,15 @@ def test_contained_items_in_any_order(spark):
     assert sorted((r.doc_id, r.item_id, r.n_tiles, r.coverage) for r in found.collect()) == [(0, 1, 1, 1.0), (1, 1, 2, 1.0)]
 
 
+def test_contained_items_that_are_short_or_equal(spark):
+    item, pad = " ".join(prose(5, 12)), " ".join(prose(6, 30))
+    rows = [f"{pad} {item}", f"{pad} Blue, whale {pad} blue whale", "今日は天気がいいから散歩しましょう。", "blue", "ภาษาไทยง่ายมาก"]
+    items = [(1, item), (2, item), (3, "blue whale"), (4, "天気がいいから"), (5, "散歩"), (6, "ไทย"), (7, "whale blue"), (8, "")]
+    found = contamination.contained_items(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    got = sorted((r.doc_id, r.item_id, r.n_words, r.coverage) for r in found.collect())
+    assert got == [(0, 1, 12, 1.0), (0, 2, 12, 1.0), (1, 3, 2, 1.0), (2, 4, 7, 1.0), (2, 5, 2, 1.0), (4, 6, 3, 1.0)]
+
+
 def test_tiling_marks_the_longest_match_first():
     # Places 0-9 match 0-9, and places 5-9 also match 20-24: the shorter match finds its words taken.
     first, second = np.r_[np.arange(6), 5], np.r_[np.arange(6), 20]
