@@ -24,10 +24,15 @@ GRANTS = {
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }
+#: The GPL's name, which is reported by itself only where no version follows.
+GPL = "gnu general public license"
 #: Other names of licenses; like the grants, they must stand word for word.
 NAMES = {
-    "gnu general public license version 3": "gpl-3",
-    "gnu general public license version 2": "gpl-2",
+    GPL: "gpl",
+    f"{GPL} version 3": "gpl-3",
+    f"{GPL} version 2": "gpl-2",
+    f"{GPL} v3": "gpl-3",
+    f"{GPL} v2": "gpl-2",
     "gnu lesser general public license": "lgpl",
     "gnu affero general public license": "agpl",
     "mozilla public license": "mpl",
@@ -69,7 +74,9 @@ def license_spans(docs: DataFrame, id: str = "doc_id", text: str = "text") -> Da
     good = F.col("template").isNotNull() & (F.col("score") >= F.when(F.col("template.exact"), 1.0).otherwise(ENOUGH))
     span = F.when(good, F.struct("start", "end", "template.label", F.col("template.text").alias("phrase"), "score"))
     found = spans.groupBy("key", "id", "n_words").agg(F.sort_array(F.collect_list(span)).alias("spans"))
-    return found.select(F.col("id").alias(id), "n_words", "spans")
+    # In order, the name with its version comes right after the name alone.
+    versioned = lambda s, i: (s.phrase == GPL) & F.coalesce(F.get("spans", i + 1).start == s.start, F.lit(False))
+    return found.select(F.col("id").alias(id), "n_words", F.filter("spans", lambda s, i: ~versioned(s, i)).alias("spans"))
 
 
 def license_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -179,6 +179,12 @@ def test_license_phrases_and_notices(spark):
     assert got[3].spans == got[4].spans == [] and got[4].n_words == 0
 
 
+def test_gpl_with_and_without_version(spark):
+    rows = ["Licensed under the GNU General Public License.", "GNU General Public License v3.0", "GNU General Public License, version 2; GNU General Public License", "the GNU General Public License, v2"]
+    got = by_id(licenses.license_spans(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")))
+    assert [[s.label for s in got[i].spans] for i in range(4)] == [["gpl"], ["gpl-3"], ["gpl-2", "gpl"], ["gpl-2"]]
+
+
 def test_main_text():
     page = """<html><head><title>T</title><script>var x="</p>";</script></head><body><nav><ul><li><a href=/>Home</a></ul></nav>
     <article><h1>A  title</h1><p>Fish &amp; chips<br>daily<p>Short.<div class="comments"><p>I like it</p></div></article><footer>&copy; me</footer>"""
