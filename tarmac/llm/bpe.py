@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac.llm.tables import packed, quoted, read, with_results
-from tarmac.llm.words import SLICE_BYTES, text_slices
+from tarmac.llm.words import text_slices
 
 #: Encodings of blank-separated strings that a task keeps; when there are more, it starts afresh.
 KEPT = 400_000
@@ -144,7 +144,7 @@ def encoded(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "tok
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _tokenizer(spec.value)
         for batch in batches:
-            for row, end, data, offsets in text_slices(batch.column("text"), SLICE_BYTES // 4):
+            for row, end, data, offsets in text_slices(batch.column("row").field(place)):
                 whole = data.tobytes()
                 found = [bpe.encode(whole[a:b].decode()) for a, b in zip(offsets[:-1], offsets[1:])]
                 bounds = np.cumsum([0, *map(len, found)], dtype=np.int32) // 4
@@ -152,7 +152,7 @@ def encoded(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "tok
                 texts = pa.array([bpe.decode(flat[a:b]) for a, b in zip(bounds[:-1], bounds[1:])], pa.string())
                 yield pa.record_batch({"row": batch.column("row").slice(row, end - row), "ids": pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat)), "back": texts})
 
-    rows = docs.select(packed(docs).alias("row"), quoted(text).alias("text"))
+    rows, place = docs.select(packed(docs).alias("row")), docs.columns.index(text)
     schema = T.StructType([rows.schema["row"], T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("back", T.StringType())])
     return with_results(rows.mapInArrow(encode, schema), docs.columns, {ids: F.col("ids"), back: F.col("back")})
 

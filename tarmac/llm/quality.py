@@ -179,7 +179,8 @@ def fitted(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "
     known = labels.where(quoted(label).isin(0, 1)).select(quoted(id).alias("id"), quoted(label).cast("double").alias("label"))
     chosen = known.orderBy(F.xxhash64("id"), "label").limit(rows)
     texts = docs.select(quoted(id).alias("id"), quoted(text).alias("text")).join(F.broadcast(chosen), "id")
-    sample = texts.select("label", "text").mapInArrow(_featured, "label double, x array<double>").toPandas()
+    # Where ids repeat, more texts than labels can meet; the bound holds all the same.
+    sample = texts.select("label", "text").mapInArrow(_featured, "label double, x array<double>").orderBy(F.xxhash64("x")).limit(rows).toPandas()
     # In the order of their values, so that the fit doesn't depend on the order in which tasks end.
     x = np.array(sample["x"].tolist(), float).reshape(-1, len(FEATURES))
     order = np.lexsort((*x.T, sample["label"].to_numpy()))
@@ -197,10 +198,10 @@ def scored(docs: DataFrame, model: Model, text: str = "text", score: str = "scor
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Model(*sent.value)
         for batch in batches:
-            for row, end, data, offsets in text_slices(batch.column("text")):
+            for row, end, data, offsets in text_slices(batch.column("row").field(place)):
                 yield pa.record_batch({"row": batch.column("row").slice(row, end - row), "score": pa.array(own.scores(features(data, offsets)))})
 
-    rows = docs.select(packed(docs).alias("row"), quoted(text).alias("text"))
+    rows, place = docs.select(packed(docs).alias("row")), docs.columns.index(text)
     schema = T.StructType([rows.schema["row"], T.StructField("score", T.DoubleType())])
     return with_results(rows.mapInArrow(rate, schema), docs.columns, {score: F.col("score")})
 

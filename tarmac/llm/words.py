@@ -3,7 +3,7 @@
 A text is cut into words at ASCII white space (or at every byte outside a word alphabet), each
 word gets a 64-bit hash, and a run of words gets one from a rolling polynomial over its words'
 hashes. Everything is array arithmetic over the UTF-8 bytes of many texts at once. Batches are
-taken in slices of a few megabytes, so memory does not follow the number of rows in a batch;
+taken in slices of half a megabyte, so memory does not follow the number of rows in a batch;
 a single text is never cut.
 """
 
@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at once; a longer text forms a slice of its own.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 _U = np.uint64
 _BYTE_BASE, _WORD_BASES = 0x9E3779B97F4A7C15 | 1, (0xD6E8FEB86659FD93, 0xA0761D6478BD642F)
