@@ -103,11 +103,17 @@ def _possible(percent: int) -> F.Column:
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Of the pairs (a, b), those whose sets are similar enough."""
     pairs = saved(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
-    ends = [pairs.join(sets.select(F.col("node").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in ("n", "spread", "content")]), end) for end in "ab"]
-    full = ends[0].join(ends[1], ["a", "b"]).withColumn("n", F.col("n_a") + F.col("n_b"))
+
+    def told(pairs: DataFrame, *columns: str) -> DataFrame:
+        for end in "ab":
+            pairs = pairs.join(sets.select(F.col("node").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in columns]), end)
+        return pairs
+
+    # Whole sets are fetched only for pairs whose counts by hash range leave a chance.
+    counted = told(pairs, "n", "spread").withColumn("n", F.col("n_a") + F.col("n_b"))
     apart = F.aggregate(F.zip_with("spread_a", "spread_b", lambda p, q: F.abs(p - q)), F.lit(0), lambda total, d: total + d)
-    near = full.where((F.col("n") - apart) * (100 + percent) >= F.col("n") * 2 * percent)
-    compared = near.select("a", "b", "n", "content_a", "content_b").mapInArrow(_overlaps, "a long, b long, n long, same long")
+    close = saved(counted.where((F.col("n") - apart) * (100 + percent) >= F.col("n") * 2 * percent).select("a", "b", "n"), "close")
+    compared = told(close, "content").select("a", "b", "n", "content_a", "content_b").mapInArrow(_overlaps, "a long, b long, n long, same long")
     return saved(compared.where(F.col("same") * 100 >= (F.col("n") - F.col("same")) * percent).select("a", "b"), "links")
 
 
