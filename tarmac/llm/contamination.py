@@ -13,12 +13,12 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac.llm.matching import shared_grams, template_grams
-from tarmac.llm.tables import quoted, read
+from tarmac.llm.tables import quoted, read, saved
 
 #: Shortest run of words that counts as a match, and the share of an item that must be covered.
 TILE_WORDS, COVERED = 5, 0.5
@@ -72,6 +72,22 @@ def _tiled(length: int):
     return tile
 
 
+def seeds(grams: DataFrame, found: DataFrame, length: int, share: float) -> DataFrame:
+    """(gram, template): the n-grams of each item of which a document that contains the item has at least one.
+
+    Phrases such as "which of the following is" stand in thousands of items and millions of
+    documents. An item's most frequent n-grams, by `found` (gram, count), are left out as long as
+    they can't cover `share` of the item's words by themselves.
+    """
+    often = Window.partitionBy("template").orderBy(F.desc("count"), "place")
+    ranked = grams.join(found, "gram").withColumn("rank", F.row_number().over(often))
+    # A word is covered once the first n-gram over it is in; the last one needed may not be left out.
+    words = ranked.select("template", "size", "rank", F.explode(F.sequence("place", F.col("place") + length - 1)).alias("word"))
+    first = words.groupBy("template", "size", "word").agg(F.min("rank").alias("rank")).groupBy("template", "size").agg(F.sort_array(F.collect_list("rank")).alias("ranks"))
+    least = first.select("template", F.get("ranks", F.greatest(F.ceil(F.col("size") * share - 1e-9), F.lit(1)).cast("int") - 1).alias("least"))
+    return ranked.join(least, "template").where("rank >= least").select("gram", "template").distinct()
+
+
 def contained_items(docs: DataFrame, items: DataFrame, id: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text", length: int = TILE_WORDS, share: float = COVERED) -> DataFrame:
     """Pairs of a document and a benchmark item that it contains.
 
@@ -86,9 +102,10 @@ def contained_items(docs: DataFrame, items: DataFrame, id: str = "doc_id", text:
     """
     named = items.select(quoted(item).alias("item"), quoted(item_text).alias("text")).where("text is not null")
     texts = named.select("text").distinct().select(F.xxhash64("text").alias("template"), "text")
-    grams = template_grams(texts, length, characters=True)
+    grams = saved(template_grams(texts, length, characters=True), "item-grams")
     hits = shared_grams(docs, id, text, grams, length, characters=True).select("key", "id", F.explode("hits").alias("hit")).select("key", "id", "hit.gram", "hit.at")
-    pairs = hits.join(grams, "gram").groupBy("key", "id", "template", "size").agg(F.collect_list(F.struct("at", "place")).alias("hits"))
+    met = hits.join(seeds(grams, hits.groupBy("gram").count(), length, share), "gram").select("key", "template").distinct()
+    pairs = met.join(grams, "template").join(hits, ["key", "gram"]).groupBy("key", "id", "template", "size").agg(F.collect_list(F.struct("at", "place")).alias("hits"))
     schema = T.StructType([pairs.schema["id"], pairs.schema["template"]]).add("size", "integer").add("n_covered", "integer").add("n_tiles", "integer")
     covered = F.col("n_covered") / F.col("size")
     found = pairs.drop("key").mapInArrow(_tiled(length), schema).where(covered >= share)

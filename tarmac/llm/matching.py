@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac.llm import sketch
-from tarmac.llm.tables import quoted
+from tarmac.llm.tables import quoted, saved
 from tarmac.llm.words import BY_SYMBOLS, Words, inside_text, runs, text_slices
 
 #: Cells of the template sketch: 4 MB, enough to exclude nearly all n-grams beside a few million.
@@ -53,7 +53,7 @@ def shared_grams(docs: DataFrame, id: str, text: str, grams: DataFrame, length:
     """For each document its id, its number of words and the n-grams it may share with `grams`.
 
     Returns (key, id, n_words, hits); a hit is the n-gram's hash and its place in the document.
-    `key` tells rows apart even where ids repeat or are null. Words are runs of letters, digits and
+    `key` tells rows apart even where ids repeat or are null; it is drawn once, when the rows are written. Words are runs of letters, digits and
     characters beyond ASCII, in lower case; with `characters`, as for `grams`, scripts without blanks
     have a word for each character. A null or empty text has no words.
     """
@@ -77,4 +77,4 @@ def shared_grams(docs: DataFrame, id: str, text: str, grams: DataFrame, length:
     texts = docs.select(quoted(id).alias("id"), quoted(text).alias("text"))
     hit = T.StructType().add("gram", "long").add("at", "integer")
     schema = T.StructType([texts.schema["id"]]).add("n_words", "long").add("hits", T.ArrayType(hit))
-    return texts.mapInArrow(find, schema).withColumn("key", F.monotonically_increasing_id())
+    return saved(texts.mapInArrow(find, schema).withColumn("key", F.monotonically_increasing_id()), "hits")
