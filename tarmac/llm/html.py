@@ -9,6 +9,7 @@ blocks stay open. In the second pass, these take the label of their nearest deci
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tarmac.llm.tables import packed, quoted, read, with_results
+from tarmac.llm.tables import packed, read, with_results
 
 #: Blocks of fewer words stay open in the first pass; those over the link density are never text.
 SHORT_WORDS, LINK_DENSITY = 10, 0.4
@@ -141,7 +142,7 @@ def blocks(html: str) -> list[tuple[str, int, int]]:
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
     inside = _Element("", None)
-    elements, found = [inside], []
+    elements, found, still_open = [inside], [], Counter()
 
     def take() -> None:
         text = " ".join(unescape("".join(parts)).split())
@@ -173,13 +174,15 @@ def blocks(html: str) -> list[tuple[str, int, int]]:
         take()
         linked = 0
         if closing:
-            opened = inside
-            while opened.parent and opened.tag != name:
-                opened = opened.parent
-            inside = opened.parent or inside
+            while still_open[name]:  # an unmatched closing tag closes nothing
+                still_open[inside.tag] -= 1
+                closed, inside = inside, inside.parent
+                if closed.tag == name:
+                    break
         elif name not in _EMPTY and name != "p":
             inside = _element(name, inside, tag[3])
             elements.append(inside)
+            still_open[name] += 1
     take()
     _place(elements)
     return [(text, linked, element.place) for text, linked, element in found]
@@ -228,10 +231,10 @@ def extracted(pages: DataFrame, html: str = "html", text: str = "text") -> DataF
         for batch in batches:
             for row in range(0, len(batch), 64):
                 some = batch.slice(row, 64)
-                texts = [main_text(x.as_py() or "") for x in some.column("html")]
+                texts = [main_text(x.as_py() or "") for x in some.column("row").field(place)]
                 yield pa.record_batch({"row": some.column("row"), "text": pa.array(texts, pa.string())})
 
-    rows = pages.select(packed(pages).alias("row"), quoted(html).alias("html"))
+    rows, place = pages.select(packed(pages).alias("row")), pages.columns.index(html)
     schema = T.StructType([rows.schema["row"], T.StructField("text", T.StringType())])
     return with_results(rows.mapInArrow(extract, schema), pages.columns, {text: F.col("text")})
 

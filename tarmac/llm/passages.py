@@ -173,7 +173,9 @@ def drop_repeated_passages(docs: DataFrame, text: str = "text", window: int = 35
     as they are but for their blanks. Repeated rows are repeated passages. An empty table gives
     an empty table. Columns named like a result are replaced.
     """
-    key = F.xxhash64(*[quoted(c).cast("string") for c in docs.columns])
+    # The hash skips nulls, so it is told where they stand.
+    values = [quoted(c).cast("string") for c in docs.columns]
+    key = F.xxhash64(*values, *[v.isNull() for v in values])
     keyed = docs.select(key.alias("key"), quoted(text).alias("text"))
     spans = repeated_spans(keyed, window)
     rows = docs.select(key.alias("key"), packed(docs, text).alias("row"), quoted(text).alias("text"))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.expressions import ascii_lower, let
+from tarmac.llm.expressions import ascii_lower
 from tarmac.llm.tables import quoted, read, saved
 
 #: Shorter and rarer words are left out.
@@ -182,7 +182,9 @@ def word_counts(docs: DataFrame, id: str = "doc_id", text: str = "text", typo_ra
     words = docs.select(F.coalesce(quoted(id).cast("string"), F.lit("")).alias("id"), runs.alias("word")).where("word <> ''")
     if typo_rate:
         drawn = F.crc32(F.concat("id", F.lit(":"), "word").cast("binary"))
-        lost = let(drawn % F.length("word"), lambda at: F.concat(F.substring("word", F.lit(1), at.cast("int")), F.substring("word", at.cast("int") + 2, F.length("word"))))
+        # Spark may look at empty strings before it drops them, hence the 1.
+        at = (drawn % F.greatest(F.length("word"), F.lit(1))).cast("int")
+        lost = F.concat(F.substring("word", F.lit(1), at), F.substring("word", at + 2, F.length("word")))
         words = words.select(F.when(drawn % typo_rate == 0, lost).otherwise(F.col("word")).alias("word"))
     return words.groupBy("word").agg(F.count("*").alias("n"))
 

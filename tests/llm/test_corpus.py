@@ -256,3 +256,46 @@ def test_empty_tables(spark, docs):
     items = spark.createDataFrame([], "item_id long, text string")
     results = [near.near_duplicates(none), passages.drop_repeated_passages(none), lines.drop_repeated_lines(none), rules.judged(none), private.personal_data(none), licenses.license_spans(none), contamination.contained_items(docs, items), html.extracted(none, "text")]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_a_null_in_another_column_makes_another_document(spark):
+    text = " ".join(prose(5, 60))
+    rows = [(text, None), (None, text), (None, " ".join(prose(6, 60))), (f"{text} {text}", "x")]
+    got = passages.drop_repeated_passages(spark.createDataFrame(rows, "title string, text string"))
+    assert sorted(r.n_removed for r in got.where("text <> 'x'").collect()) == [0, 0, 0]
+
+
+def test_a_common_opening_starts_few_comparisons(spark):
+    opening = "which of the following is the best answer to this question".split()
+    items = [(i, " ".join(opening + prose(1000 + i, 20))) for i in range(300)]
+    docs = [(i, " ".join(prose(3000 + i, 30) + opening + (prose(1000 + i, 20) if i % 10 == 0 else prose(5000 + i, 20)))) for i in range(300)]
+    docs, items = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    found = contamination.contained_items(docs, items)
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i in range(0, 300, 10)]
+    grams = contamination.template_grams(items.selectExpr("item_id as template", "text"), 5)
+    counts = grams.groupBy("gram").count()
+    chosen = {(r.gram, r.template) for r in contamination.seeds(grams, counts, 5, 0.5).collect()}
+    common = {r.gram for r in counts.where("count > 5").collect()}
+    assert chosen and common and not any(gram in common for gram, _ in chosen)
+
+
+@pytest.mark.parametrize("share", [0.1, 0.5, 0.9])
+def test_contained_items_equal_tiling_every_pair(spark, share):
+    random = np.random.default_rng(int(share * 10))
+    text = lambda n: [f"v{x}" for x in random.integers(0, 12, n)]
+    items = [text(int(n)) for n in random.integers(5, 30, 25)]
+    docs = [sum([items[i][a : a + 9] for i, a in random.integers(0, 20, (4, 2))], text(10)) for _ in range(40)]
+    want = {}
+    for (d, doc), (i, item) in ((x, y) for x in enumerate(docs) for y in enumerate(items)):
+        same = np.array([(a, b) for a in range(len(doc) - 4) for b in range(len(item) - 4) if doc[a : a + 5] == item[b : b + 5]]).reshape(-1, 2)
+        covered = sum(n for _, _, n in contamination.tiles(same[:, 0], same[:, 1], 5)) if len(same) else 0
+        if covered >= share * len(item):
+            want[d, i] = covered
+    rows = lambda texts: [(i, " ".join(t)) for i, t in enumerate(texts)]
+    found = contamination.contained_items(spark.createDataFrame(rows(docs), "doc_id long, text string"), spark.createDataFrame(rows(items), "item_id long, text string"), share=share)
+    assert {(r.doc_id, r.item_id): r.n_covered for r in found.collect()} == want and want
+
+
+def test_deep_markup_with_unmatched_closing_tags():
+    page = "<div>" * 30_000 + "</li>" * 30_000 + "<article><p>The text of this page is here.</p></article>"
+    assert html.main_text(page) == "The text of this page is here."
