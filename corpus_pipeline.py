@@ -22,6 +22,9 @@ from tarmac.llm.near import near_duplicates
 from tarmac.llm.quality import GOOD_SCORE, fitted, scored
 from tarmac.llm.tables import read, saved
 
+#: A benchmark item of fewer words, such as a single answer, doesn't show that a document was taken from the benchmark.
+TELLING_WORDS = 8
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier, fitted on the labelled ones, doesn't reject."""
@@ -36,14 +39,21 @@ def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of every group of near duplicates the document with the smallest id, and all others."""
+    """Of every group of near duplicates the document with the smallest id, and all others.
+
+    Of rows with equal ids one stays. Documents without an id can't be named as copies, so they stay.
+    """
+    columns, twice = docs.columns, docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")
+    if not twice.isEmpty():
+        again = docs.join(twice, "doc_id").select(columns).dropDuplicates(["doc_id"])
+        docs = saved(docs.join(twice, "doc_id", "left_anti").select(columns).union(again), "once")
     copies = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(copies, "doc_id", "left_anti").select(columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that contain no benchmark item."""
-    found = contained_items(docs, read(spark, sf_dir, "benchmark")).select("doc_id").distinct()
+    """Documents that contain no benchmark item of at least `TELLING_WORDS` words; shorter ones stand in too many."""
+    found = contained_items(docs, read(spark, sf_dir, "benchmark")).where(F.col("n_words") >= TELLING_WORDS).select("doc_id").distinct()
     return docs.join(found, "doc_id", "left_anti").select(docs.columns)
 
 
