@@ -77,4 +77,6 @@ def shared_grams(docs: DataFrame, id: str, text: str, grams: DataFrame, length:
     texts = docs.select(quoted(id).alias("id"), quoted(text).alias("text"))
     hit = T.StructType().add("gram", "long").add("at", "integer")
     schema = T.StructType([texts.schema["id"]]).add("n_words", "long").add("hits", T.ArrayType(hit))
-    return saved(texts.mapInArrow(find, schema).withColumn("key", F.monotonically_increasing_id()), "hits")
+    found = saved(texts.mapInArrow(find, schema).withColumn("key", F.monotonically_increasing_id()), "hits")
+    known.destroy()
+    return found

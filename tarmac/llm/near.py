@@ -139,6 +139,8 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", len
     # Rows get short keys, drawn once, when the table is written. One row stands for all with an equal
     # set, so whole sets stay where they were written until a pair needs them.
     sets = saved(sets.withColumn("node", F.monotonically_increasing_id()), "sets")
+    counts.destroy()  # the written sets don't need the sketch again
+    counts = None
     nodes = saved(sets.where("content is not null").groupBy("set").agg(F.min("node").alias("node")), "nodes")
     met = sets.select("node", "n", "grams", "places").join(nodes, "node", "left_semi").select("node", "n", F.explode(F.arrays_zip("grams", "places")).alias("at")).select("node", "n", F.col("at.grams").alias("gram"), F.col("at.places").alias("place"))
     groups = met.groupBy("gram").agg(F.count("*").alias("size"), F.min(F.struct("place", "n", "node")).alias("hub")).where("size > 1")

@@ -171,7 +171,7 @@ def _featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, end, data, offsets in text_slices(batch.column("text")):
             flat = pa.array(features(data, offsets).ravel())
             bounds = pa.array(np.arange(0, len(flat) + 1, len(FEATURES), np.int32))
-            yield pa.record_batch({"label": batch.column("label").slice(row, end - row), "x": pa.ListArray.from_arrays(bounds, flat)})
+            yield pa.record_batch({"id": batch.column("id").slice(row, end - row), "label": batch.column("label").slice(row, end - row), "x": pa.ListArray.from_arrays(bounds, flat)})
 
 
 def fitted(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", label: str = "quality", rows: int = FIT_ROWS) -> Model:
@@ -179,8 +179,9 @@ def fitted(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "
     known = labels.where(quoted(label).isin(0, 1)).select(quoted(id).alias("id"), quoted(label).cast("double").alias("label"))
     chosen = known.orderBy(F.xxhash64("id"), "label").limit(rows)
     texts = docs.select(quoted(id).alias("id"), quoted(text).alias("text")).join(F.broadcast(chosen), "id")
-    # Where ids repeat, more texts than labels can meet; the bound holds all the same.
-    sample = texts.select("label", "text").mapInArrow(_featured, "label double, x array<double>").orderBy(F.xxhash64("x")).limit(rows).toPandas()
+    schema = T.StructType([texts.schema["id"]]).add("label", "double").add("x", "array<double>")
+    # One text for each id, so that the bound also holds where ids repeat.
+    sample = texts.select("id", "label", "text").mapInArrow(_featured, schema).groupBy("id").agg(F.min(F.struct("label", "x")).alias("one")).select("one.*").toPandas()
     # In the order of their values, so that the fit doesn't depend on the order in which tasks end.
     x = np.array(sample["x"].tolist(), float).reshape(-1, len(FEATURES))
     order = np.lexsort((*x.T, sample["label"].to_numpy()))
