@@ -179,7 +179,7 @@ def fitted(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "
     known = labels.where(quoted(label).isin(0, 1)).select(quoted(id).alias("id"), quoted(label).cast("double").alias("label"))
     chosen = known.orderBy(F.xxhash64("id"), "label").limit(rows)
     texts = docs.select(quoted(id).alias("id"), quoted(text).alias("text")).join(F.broadcast(chosen), "id")
-    schema = T.StructType([texts.schema["id"]]).add("label", "double").add("x", "array<double>")
+    schema = T.StructType([texts.schema["id"]]).add("label", "double").add("x", T.ArrayType(T.DoubleType()))
     # One text for each id, so that the bound also holds where ids repeat.
     sample = texts.select("id", "label", "text").mapInArrow(_featured, schema).groupBy("id").agg(F.min(F.struct("label", "x")).alias("one")).select("one.*").toPandas()
     # In the order of their values, so that the fit doesn't depend on the order in which tasks end.
