@@ -14,6 +14,9 @@ merge one that reuses an expensive expression.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -224,51 +227,113 @@ def timely_configs(uploads: DataFrame, order: str = "compat", ahead_seconds: int
     return picked.where(F.size("configs") > 0)
 
 
-def config_periods(uploads: DataFrame, order: str = "compat") -> DataFrame:
-    """``(ind, valid_from, valid_to, configs, reports)``: each period of unchanged wiring of a device.
+def device_reports(uploads: DataFrame, order: str = "compat") -> DataFrame:
+    """``(ind, reported_at, valid_from, configs)``: lines of a device with the same ``reported_at`` as one
+    report of their distinct labels. Arrival order and repeated lines don't matter."""
+    labels = F.sort_array(F.array_distinct(F.flatten(F.collect_set("configs"))))
+    return timely_configs(uploads, order).groupBy("ind", "reported_at").agg(F.min("valid_from").alias("valid_from"), labels.alias("configs"))
 
-    Lines of a device with the same ``reported_at`` form one report of their distinct labels, and
-    neighbouring reports with equal labels one period. It ends where the next one starts; the
-    last has no end. Arrival order and repeated lines don't matter.
+
+def _stretches(reports: DataFrame, begins: Callable[[Column, Column], Column]) -> DataFrame:
+    """``(ind, first, last, next, reports)``: a device's reports in time order, cut where one ``begins`` a stretch.
+
+    ``begins`` compares a report with the one before it; a device's first report always begins one.
+    ``next`` is the first report of the following stretch.
 
     A device may send a large share of the log, so reports are compared within one device and UTC
-    day. What passes from day to day is one row per device and day: the last labels, the number
-    of reports so far and the next day's first change.
+    day. What passes from day to day is one row per device and day: the last report, the number
+    of reports so far and the next day's first beginning.
     """
-    reports = (
-        timely_configs(uploads, order)
-        .groupBy("ind", "reported_at")
-        .agg(F.min("valid_from").alias("valid_from"), F.sort_array(F.array_distinct(F.flatten(F.collect_set("configs")))).alias("configs"))
-        .withColumn("day", utc_day(F.col("reported_at")))
-    )
-    in_day, by_day = Window.partitionBy("ind", "day").orderBy("reported_at"), Window.partitionBy("ind").orderBy("day")
-    days = reports.groupBy("ind", "day").agg(F.max_by("configs", "reported_at").alias("last"), F.count(F.lit(1)).alias("n"))
+    reports = reports.select("ind", F.struct("reported_at", "valid_from", "configs").alias("report"), utc_day(F.col("reported_at")).alias("day"))
+    in_day, by_day = Window.partitionBy("ind", "day").orderBy("report.reported_at"), Window.partitionBy("ind").orderBy("day")
+    days = reports.groupBy("ind", "day").agg(F.max("report").alias("last"), F.count(F.lit(1)).alias("n"))
     days = days.select(
         "ind",
         "day",
         F.lag("last").over(by_day).alias("before"),
         (F.sum("n").over(by_day) - F.col("n")).alias("earlier"),
         F.sum("n").over(Window.partitionBy("ind")).alias("total"),
+        F.max("last").over(Window.partitionBy("ind")).alias("newest"),
     )
     placed = reports.join(days, ["ind", "day"]).select(
         "*",
-        F.coalesce(F.lag("configs").over(in_day), "before").alias("previous"),
+        F.coalesce(F.lag("report").over(in_day), "before").alias("previous"),
         (F.col("earlier") + F.row_number().over(in_day)).alias("place"),
     )
-    starts = placed.where(~F.col("configs").eqNullSafe(F.col("previous"))).withColumn("start", F.struct("place", "valid_from"))
+    starts = placed.where(F.col("previous").isNull() | begins(F.col("report"), F.col("previous")))
+    starts = starts.withColumn("start", F.struct("place", "report", "previous"))
     firsts = starts.groupBy("ind", "day").agg(F.min("start").alias("first"))
     firsts = firsts.select("ind", "day", F.lead("first").over(by_day).alias("later"))
     following = F.coalesce(F.lead("start").over(in_day), F.col("later"))
-    periods = starts.join(firsts, ["ind", "day"]).withColumn("next", following)
-    return periods.select(
+    return starts.join(firsts, ["ind", "day"]).withColumn("next", following).select(
         "ind",
-        "valid_from",
-        F.col("next.valid_from").alias("valid_to"),
-        "configs",
+        F.col("report").alias("first"),
+        F.coalesce("next.previous", "newest").alias("last"),
+        F.col("next.report").alias("next"),
         (F.coalesce("next.place", F.col("total") + 1) - F.col("place")).alias("reports"),
     )
 
 
+def config_periods(uploads: DataFrame, order: str = "compat") -> DataFrame:
+    """``(ind, valid_from, valid_to, configs, reports)``: each period of unchanged wiring of a device.
+
+    Neighbouring reports with equal labels form one period. It ends where the next one starts; the
+    last has no end.
+    """
+    periods = _stretches(device_reports(uploads, order), lambda report, previous: report["configs"] != previous["configs"])
+    return periods.select("ind", "first.valid_from", F.col("next.valid_from").alias("valid_to"), "first.configs", "reports")
+
+
+def reporting_sessions(uploads: DataFrame, gap_seconds: int = 86_400) -> DataFrame:
+    """``(ind, started, ended, reports)``: stretches of regular contact with each device.
+
+    A report more than ``gap_seconds`` after the device's previous one starts a new session. Times are
+    as written. A late line can join two sessions into one.
+    """
+    silent = lambda report, previous: F.unix_micros(report["reported_at"]) - F.unix_micros(previous["reported_at"]) > gap_seconds * 1_000_000
+    sessions = _stretches(device_reports(uploads), silent)
+    return sessions.select("ind", F.col("first.valid_from").alias("started"), F.col("last.valid_from").alias("ended"), "reports")
+
+
+def wiring_at_upload(uploads: DataFrame, order: str = "compat") -> DataFrame:
+    """``(line_id, ind, reported_at, configs)``: for every line with a comma, its device's wiring when it was uploaded.
+
+    That is the latest report of the same device at or before ``uploaded_at``, whenever that report
+    itself arrived; both are NULL if there is none. Lines need not be valid.
+
+    Uploads hold many lines of one device, so the question is answered once per device and upload,
+    within one UTC day first; days without a report before it take the last report of earlier days.
+    """
+    lines = uploads.where(F.contains("value", F.lit(","))).select("line_id", "uploaded_at", D.device_id(F.col("value")).alias("ind"))
+    reports = device_reports(uploads, order).select("ind", F.unix_micros("reported_at").alias("at"), F.struct("reported_at", "valid_from", "configs").alias("report"))
+    asked = lines.select("ind", (F.col("uploaded_at") * 1_000_000).alias("at"), F.lit(None).cast(reports.schema["report"].dataType).alias("report"), "uploaded_at").distinct()
+    events = reports.withColumn("uploaded_at", F.lit(None).cast("long")).unionByName(asked).withColumn("day", F.floor(F.col("at") / 86_400_000_000))
+    # At the same instant the report comes first.
+    so_far = Window.partitionBy("ind", "day").orderBy("at", F.col("uploaded_at").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    days = events.groupBy("ind", "day").agg(F.max("report").alias("last"))
+    earlier = Window.partitionBy("ind").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("ind", "day", F.last("last", ignorenulls=True).over(earlier).alias("before"))
+    known = events.withColumn("latest", F.last("report", ignorenulls=True).over(so_far)).where("uploaded_at is not null")
+    known = known.join(days, ["ind", "day"]).select("ind", "uploaded_at", F.coalesce("latest", "before").alias("report"))
+    return lines.join(known, ["ind", "uploaded_at"], "left").select("line_id", "ind", F.col("report.valid_from").alias("reported_at"), "report.configs")
+
+
+def frequent_combinations(lines: DataFrame, percent: int = 1) -> DataFrame:
+    """``(pins, sets)``: every combination of two or more pins that at least ``percent`` of all non-empty pin sets hold.
+
+    ``pins`` is in ascending order and ``sets`` the exact number of pin sets with all of them. Repeated
+    sets and lines count each time. Combinations grow from frequent pins by prefix trees that are
+    dealt over the tasks, so rare ones are never counted.
+    """
+    sets = written(wiring_sets(lines).select("tokens"), "pin-sets")
+    total = sets.count()
+    if not total:
+        return sets.select(F.col("tokens").alias("pins"), F.lit(0).cast("long").alias("sets"))
+    # A little less than the share, as it is a fraction; the exact bound follows.
+    found = FPGrowth(itemsCol="tokens", minSupport=percent / 100 * (1 - 1e-9)).fit(sets).freqItemsets
+    return found.where((F.size("items") > 1) & (F.col("freq") * 100 >= total * percent)).select(F.sort_array("items").alias("pins"), F.col("freq").alias("sets"))
+
+
 def email_groups(contact_rows: DataFrame) -> DataFrame:
     """``(ind, group_id, devices)``: devices that reported the same email, directly or through others.
 

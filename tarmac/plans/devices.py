@@ -149,6 +149,18 @@ def device_config_periods_query(spark: SparkSession, folder: str) -> DataFrame:
     return OD.config_periods(read_table(spark, folder, "device_uploads"))
 
 
+def device_reporting_sessions_query(spark: SparkSession, folder: str) -> DataFrame:
+    return OD.reporting_sessions(read_table(spark, folder, "device_uploads"))
+
+
+def device_wiring_at_upload_query(spark: SparkSession, folder: str) -> DataFrame:
+    return OD.wiring_at_upload(read_table(spark, folder, "device_uploads"))
+
+
+def frequent_pin_combinations_query(spark: SparkSession, folder: str) -> DataFrame:
+    return OD.frequent_combinations(_wiring_lines(spark, folder))
+
+
 def device_email_groups_query(spark: SparkSession, folder: str) -> DataFrame:
     return OD.email_groups(OD.contacts(_wiring_lines(spark, folder)))
 

@@ -1,6 +1,6 @@
 import json
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime
 
 import pytest
@@ -96,3 +96,54 @@ def test_changed_rows_tell_null_from_empty(spark):
     assert got == {1: ("changed", ["town"]), 2: ("changed", ["name", "town"]), 4: ("removed", []), 5: ("added", [])}
     with pytest.raises(ValueError, match="town"):
         changed_rows(old.drop("town"), new, "id")
+
+
+def reports_by_device(spark, folder):
+    """Each device's reports in time order, (seconds, time as written, labels), from the periods' own source of labels."""
+    by_device = defaultdict(list)
+    for r in OD.device_reports(spark.read.parquet(f"{folder}/device_uploads.parquet")).select("ind", F.unix_micros("reported_at").alias("at"), "valid_from", "configs").collect():
+        by_device[r.ind].append((r.at / 1e6, r.valid_from, r.configs))
+    return {ind: sorted(rows) for ind, rows in by_device.items()}
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_sessions_and_wiring_at_upload_equal_a_walk_through_each_device(spark, data_root, name):
+    folder = os.path.join(data_root, name)
+    by_device, want = reports_by_device(spark, folder), []
+    for ind, reports in by_device.items():
+        last = None
+        for at, written, _ in reports:
+            if last is None or at - last > 86_400:
+                want.append([ind, written, written, 0])
+            want[-1][2:] = [written, want[-1][3] + 1]
+            last = at
+    got = [list(r) for r in D.device_reporting_sessions_query(spark, folder).collect()]
+    assert sorted(got) == sorted(want) and got
+
+    rows = {r.line_id: r for r in D.device_wiring_at_upload_query(spark, folder).collect()}
+    uploads = [r for r in spark.read.parquet(f"{folder}/device_uploads.parquet").collect() if "," in r.value]
+    assert len(rows) == len(uploads)
+    for r in uploads:
+        ind = r.value.split(",", 1)[0]
+        known = [x for x in by_device.get(ind, []) if x[0] <= r.uploaded_at]
+        assert tuple(rows[r.line_id]) == (r.line_id, ind, *(known[-1][1:] if known else (None, None)))
+
+
+def test_a_day_of_silence_is_no_gap_but_a_second_more_is(spark):
+    rows = [upload("1", f"2026-01-0{d}T00:00:0{s}Z", "a") for d, s in ((1, 0), (2, 0), (3, 1), (4, 1), (6, 0))]
+    got = OD.reporting_sessions(spark.createDataFrame(rows, "uploaded_at bigint, value string"))
+    assert sorted((r.started[8:10], r.ended[8:10], r.reports) for r in got.collect()) == [("01", "02", 2), ("03", "04", 2), ("06", "06", 1)]
+
+
+@pytest.mark.parametrize("percent", [1, 10, 60])
+def test_frequent_combinations_equal_counting_all(spark, data_root, percent):
+    lines = spark.read.parquet(os.path.join(data_root, "odd", "device_lines.parquet"))
+    sets = [frozenset(r.tokens) for r in OD.wiring_sets(lines).collect()]
+    found = {tuple(r.pins): r.sets for r in OD.frequent_combinations(lines, percent).collect()}
+    tokens = [t for t, n in Counter(t for s in sets for t in s).items() if n * 100 >= percent * len(sets)]
+    want, grown = {}, [(t,) for t in sorted(tokens)]
+    while grown:
+        longer = {(*c, t) for c in grown for t in tokens if t > c[-1]}
+        grown = [c for c in longer if 100 * sum(s >= set(c) for s in sets) >= percent * len(sets)]
+        want |= {c: sum(s >= set(c) for s in sets) for c in grown}
+    assert found == want
