@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.sources.scratch import materialized
+
 # Theta sketch size, as log2 of nominal entries. The sketch counts exactly up to
 # 2**14 distinct values; above that its relative standard error is about
 # 1/sqrt(2**14), under 1%.
@@ -43,7 +45,9 @@ def frequent_items(df: DataFrame, key: str, k: int, alias: str, tracked: int = T
     """
     sketch = F.call_function("approx_top_k", F.col(key), F.lit(k), F.lit(tracked)).alias("_top")
     items = df.select(sketch).select(F.inline("_top"))
-    found = items.select(F.col("item").alias(key), F.col("count").cast("bigint").alias(alias))
+    found = materialized(items.select(F.col("item").alias(key), F.col("count").cast("bigint").alias(alias)))
+    if found.count() >= k:  # nothing to complete, so no second pass
+        return found.orderBy(F.desc(alias), F.asc_nulls_first(key)).limit(k)
     # One value from each of many hash ranges: k or more of them, or all there are if few.
     ranges = F.pmod(F.xxhash64(key), F.lit(max(FILL_RANGES, 8 * k)))
     others = df.where(F.col(key).isNotNull()).groupBy(ranges.alias("_range")).agg(F.min(key).alias(key))

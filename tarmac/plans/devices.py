@@ -74,7 +74,7 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "device_lines")
 
 
-def _wiring_lines(spark: SparkSession, folder: str) -> DataFrame:
+def wiring_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The log, dealt out first where it comes in so few splits that most of the cluster would idle."""
     lines, slots = _lines(spark, folder), spark.sparkContext.defaultParallelism
     return OD.spread(lines, slots) if lines.rdd.getNumPartitions() * 4 <= slots else lines
@@ -89,60 +89,60 @@ def device_line_split_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def device_json_parse_query(spark: SparkSession, folder: str) -> DataFrame:
-    return OD.valid_documents(_wiring_lines(spark, folder))
+    return OD.valid_documents(wiring_lines(spark, folder))
 
 
 def device_pin_lists_query(spark: SparkSession, folder: str) -> DataFrame:
-    return OD.pin_lists(_wiring_lines(spark, folder))
+    return OD.pin_lists(wiring_lines(spark, folder))
 
 
 def device_contacts_query(spark: SparkSession, folder: str) -> DataFrame:
-    return OD.contacts(_wiring_lines(spark, folder))
+    return OD.contacts(wiring_lines(spark, folder))
 
 
 def pin_token_sets_query(spark: SparkSession, folder: str) -> DataFrame:
-    return OD.token_sets(_wiring_lines(spark, folder))
+    return OD.token_sets(wiring_lines(spark, folder))
 
 
 def device_line_validation_query(spark: SparkSession, folder: str) -> DataFrame:
     """Classify marker lines and quarantine the malformed ones in a fresh shared folder."""
-    return quarantine_invalid(_wiring_lines(spark, folder), new_run_folder(spark, "quarantine"))
+    return quarantine_invalid(wiring_lines(spark, folder), new_run_folder(spark, "quarantine"))
 
 
 def device_configs_query(spark: SparkSession, folder: str) -> DataFrame:
-    return OD.wiring_records(_wiring_lines(spark, folder), "compat")
+    return OD.wiring_records(wiring_lines(spark, folder), "compat")
 
 
 def device_configs_sorted_query(spark: SparkSession, folder: str) -> DataFrame:
-    return OD.wiring_records(_wiring_lines(spark, folder), "sorted")
+    return OD.wiring_records(wiring_lines(spark, folder), "sorted")
 
 
 def device_config_histogram_query(spark: SparkSession, folder: str) -> DataFrame:
-    return histogram(OD.wiring_records(_wiring_lines(spark, folder), "compat"))
+    return histogram(OD.wiring_records(wiring_lines(spark, folder), "compat"))
 
 
 def device_config_histogram_sorted_query(spark: SparkSession, folder: str) -> DataFrame:
-    return histogram(OD.wiring_records(_wiring_lines(spark, folder), "sorted"))
+    return histogram(OD.wiring_records(wiring_lines(spark, folder), "sorted"))
 
 
 def device_config_histogram_legacy_labels_query(spark: SparkSession, folder: str) -> DataFrame:
-    return OD.legacy_label_histogram(_wiring_lines(spark, folder))
+    return OD.legacy_label_histogram(wiring_lines(spark, folder))
 
 
 def device_config_device_counts_query(spark: SparkSession, folder: str) -> DataFrame:
-    return OD.config_device_counts(OD.wiring_records(_wiring_lines(spark, folder), "compat"))
+    return OD.config_device_counts(OD.wiring_records(wiring_lines(spark, folder), "compat"))
 
 
 def device_config_device_counts_approx_query(spark: SparkSession, folder: str) -> DataFrame:
-    return device_counts_estimate(OD.wiring_records(_wiring_lines(spark, folder), "compat"))
+    return device_counts_estimate(OD.wiring_records(wiring_lines(spark, folder), "compat"))
 
 
 def device_latest_configs_query(spark: SparkSession, folder: str) -> DataFrame:
-    return OD.latest_configs(_wiring_lines(spark, folder), "compat")
+    return OD.latest_configs(wiring_lines(spark, folder), "compat")
 
 
 def device_config_daily_counts_query(spark: SparkSession, folder: str) -> DataFrame:
-    return OD.daily_counts(_wiring_lines(spark, folder), "compat")
+    return OD.daily_counts(wiring_lines(spark, folder), "compat")
 
 
 def device_config_periods_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,12 +158,12 @@ def device_wiring_at_upload_query(spark: SparkSession, folder: str) -> DataFrame
 
 
 def frequent_pin_combinations_query(spark: SparkSession, folder: str) -> DataFrame:
-    return OD.frequent_combinations(_wiring_lines(spark, folder))
+    return OD.frequent_combinations(wiring_lines(spark, folder))
 
 
 def device_email_groups_query(spark: SparkSession, folder: str) -> DataFrame:
-    return OD.email_groups(OD.contacts(_wiring_lines(spark, folder)))
+    return OD.email_groups(OD.contacts(wiring_lines(spark, folder)))
 
 
 def device_histogram_lines_query(spark: SparkSession, folder: str) -> DataFrame:
-    return histogram_lines(histogram(OD.wiring_records(_wiring_lines(spark, folder), "compat")))
+    return histogram_lines(histogram(OD.wiring_records(wiring_lines(spark, folder), "compat")))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.device import count_line
 from tarmac.operators import device as OD
 from tarmac.plans import airports as A
-from tarmac.plans.devices import histogram
+from tarmac.plans.devices import histogram, wiring_lines
 from tarmac.sources.csv import read_csv_rows, register_views, sql_to_csv, write_csv
 from tarmac.sources.scratch import new_run_folder
 from tarmac.sources.tables import read_table
@@ -50,7 +50,7 @@ def histogram_text_sink_query(spark: SparkSession, folder: str) -> DataFrame:
     histogram is checkpointed once so the second write does not parse the log
     again.
     """
-    hist = histogram(OD.wiring_records(read_table(spark, folder, "device_lines")))
+    hist = histogram(OD.wiring_records(wiring_lines(spark, folder)))
     lines = hist.select(count_line(F.col("config"), F.col("cnt")).alias("line")).checkpoint(eager=True)
     target = new_run_folder(spark, "histogram_text_sink")
     write_lines(lines, target)

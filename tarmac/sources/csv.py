@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Options of the export reader: header line, double-quote quoting with quotes
-# doubled inside quoted fields, leading blanks of unquoted values dropped.
+# doubled inside quoted fields, leading blanks of unquoted values dropped, and
+# an error for a file whose header differs from the first one's.
 READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "true",
+    "enforceSchema": "false",
 }
 
 # Hadoop committer flag that suppresses the _SUCCESS marker file.
@@ -48,7 +50,8 @@ def read_csv(
     With ``schema`` each of its columns is taken from the header's column of that
     name, wherever it stands, and other columns are ignored; no inference pass
     runs. A missing column is an error, and a value that doesn't read as its
-    column's type becomes NULL. Files read together must have the same header; ``merge_csv`` reads others.
+    column's type becomes NULL. Files read together must have the same header: others stop the read
+    with an error rather than being taken by position; ``merge_csv`` reads such folders.
     Without ``schema``, types are inferred from the data like the original
     export reader did. Extra ``options`` override the defaults in
     ``READ_OPTIONS``; pass ``multiLine=True`` for values with line breaks.

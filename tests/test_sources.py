@@ -156,3 +156,14 @@ def test_number_rows_global_order(spark):
     assert [pos for _, _, pos in got] == list(range(1, 51))
     pairs = [(config, cnt) for config, cnt, _ in got]
     assert pairs == sorted(pairs, key=lambda t: (-t[1], t[0]))
+
+
+@pytest.mark.parametrize("schema", [None, "id bigint, name string, town string"])
+def test_files_with_other_column_orders_are_refused(spark, scratch, schema):
+    for i, text in enumerate(["id,name,town\n1,North,Ash\n", "id,town,name\n2,Birch,South\n"]):
+        with open(f"{scratch}/{i}.csv", "w") as file:
+            file.write(text)
+    with pytest.raises(Exception, match="(?i)header"):
+        read_csv(spark, scratch, schema).collect()
+    rows = merge_csv(spark, scratch, "id bigint, name string, town string").collect()
+    assert sorted(map(tuple, rows)) == [(1, "North", "Ash"), (2, "South", "Birch")]
