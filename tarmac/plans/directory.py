@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from tarmac.operators.nearest import nearest, on_globe
 from tarmac.operators.relational import airports_with_country
+from tarmac.operators.search import best_matches
 from tarmac.sources.tables import read_table
 
 # Airport totals on five levels, from all airports down to a region's types.
@@ -99,6 +100,11 @@ def nearest_scheduled_airport(airports: DataFrame) -> DataFrame:
     return nearest(places.where(~served).drop("scheduled_service"), places.where(served).drop("scheduled_service"))
 
 
+def airport_text_search(airports: DataFrame, searches: DataFrame) -> DataFrame:
+    """``(search, rank, id, score)``: the ten airports whose name, municipality and keywords match each search best."""
+    return best_matches(airports.select("id", F.concat_ws(" ", "name", "municipality", "keywords").alias("text")), searches)
+
+
 def airport_rollup_query(spark: SparkSession, folder: str) -> DataFrame:
     return airport_rollup(read_table(spark, folder, "airports"))
 
@@ -113,3 +119,10 @@ def airport_tables_profile_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_scheduled_airport_query(spark: SparkSession, folder: str) -> DataFrame:
     return nearest_scheduled_airport(read_table(spark, folder, "airports"))
+
+
+def airport_text_search_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Searches for every town with every kind of airport that it has, such as "Springfield small airport"."""
+    airports = read_table(spark, folder, "airports")
+    searches = airports.where("municipality is not null").select(F.concat("municipality", F.lit(" "), F.replace("type", F.lit("_"), F.lit(" "))).alias("search"))
+    return airport_text_search(airports, searches)
