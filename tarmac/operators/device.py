@@ -227,6 +227,34 @@ def timely_configs(uploads: DataFrame, order: str = "compat", ahead_seconds: int
     return picked.where(F.size("configs") > 0)
 
 
+def typed_reports(uploads: DataFrame, order: str = "compat", ahead_seconds: int = 3600) -> DataFrame:
+    """Every line of ``uploads`` as a typed row, and whether it is ``valid``; other columns stay.
+
+    New columns are ``ind``, ``reported_at`` (seconds since 1970; NULL if unreadable or more than
+    ``ahead_seconds`` after ``uploaded_at``), its UTC ``day``, ``configs`` (labels in element order, with
+    repeats), ``email`` and ``postal_code`` (the document's first, or ``''``). They mean nothing in invalid lines.
+    """
+    at = F.unix_seconds("_reported_at")
+    typed = _checked(uploads).select(
+        *uploads.columns,
+        F.col("_valid").alias("valid"),
+        F.when(F.col("_valid"), F.col("ind")).alias("ind"),
+        F.when(F.col("_valid") & (at <= F.col("uploaded_at") + ahead_seconds), at).alias("reported_at"),
+        F.when(F.col("_valid"), D.typed_values(F.col("_elements"))).alias("_objects"),
+    )
+    labels = F.transform(D.leaf_values(F.col("_objects"), "hvac_pins"), lambda pins: D.config_label(D.token_set(pins), order))
+    return typed.select(
+        *uploads.columns,
+        "valid",
+        "ind",
+        "reported_at",
+        F.date_from_unix_date(F.floor(F.col("reported_at") / 86_400).cast("int")).alias("day"),
+        F.filter(labels, lambda label: label != "").alias("configs"),
+        D.first_leaf(F.col("_objects"), "email").alias("email"),
+        D.first_leaf(F.col("_objects"), "postal_code").alias("postal_code"),
+    )
+
+
 def device_reports(uploads: DataFrame, order: str = "compat") -> DataFrame:
     """``(ind, reported_at, valid_from, configs)``: lines of a device with the same ``reported_at`` as one
     report of their distinct labels. Arrival order and repeated lines don't matter."""

@@ -17,6 +17,7 @@ from tarmac.functions.device import count_line
 from tarmac.operators import device as OD
 from tarmac.operators.approx import distinct_estimate
 from tarmac.operators.ordering import number_rows
+from tarmac.operators.uploads import load_uploads, read_reports
 from tarmac.sources.scratch import new_run_folder
 from tarmac.sources.tables import read_table
 from tarmac.sources.csv import NO_SUCCESS_MARKER
@@ -157,6 +158,13 @@ def device_wiring_at_upload_query(spark: SparkSession, folder: str) -> DataFrame
     return OD.wiring_at_upload(read_table(spark, folder, "device_uploads"))
 
 
+def device_reports_load_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all uploads, one at a time, into a fresh table in the shared folder and read it."""
+    table = new_run_folder(spark, "device-reports")
+    load_uploads(read_table(spark, folder, "device_uploads"), table)
+    return read_reports(spark, table)
+
+
 def frequent_pin_combinations_query(spark: SparkSession, folder: str) -> DataFrame:
     return OD.frequent_combinations(wiring_lines(spark, folder))
 

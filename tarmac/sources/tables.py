@@ -65,11 +65,16 @@ RUNWAYS_SCHEMA = T.StructType(
 
 DEVICE_LINES_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
 
+DEVICE_UPLOADS_SCHEMA = T.StructType(
+    [T.StructField("line_id", T.LongType()), T.StructField("uploaded_at", T.LongType()), T.StructField("value", T.StringType())]
+)
+
 SCHEMAS = {
     "countries": COUNTRIES_SCHEMA,
     "airports": AIRPORTS_SCHEMA,
     "runways": RUNWAYS_SCHEMA,
     "device_lines": DEVICE_LINES_SCHEMA,
+    "device_uploads": DEVICE_UPLOADS_SCHEMA,
 }
 
 
