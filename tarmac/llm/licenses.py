@@ -3,7 +3,8 @@
 Every word 3-gram that a document shares with a template votes for the diagonal on which the two
 line up, the difference of the two places. A phrase is found where all its votes fall on one
 diagonal. For longer notices, votes on neighbouring diagonals are merged, so that a few words
-added or left out don't matter, and the merged span must cover enough of the template.
+added or left out don't matter. Each merged span is then verified: its words are matched to the
+template's, each counted once, and must make up enough of both the template and the span.
 """
 
 from __future__ import annotations
@@ -11,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tarmac.llm.license_texts import TEXTS
 from tarmac.llm.matching import shared_grams, template_grams
 from tarmac.llm.tables import read
 
 GRAM_WORDS = 3
-#: Diagonals this many words apart are still one notice, which must match this share of the template.
+#: Diagonals this many words apart are still one notice, which must match this share of the template and of its own words.
 DRIFT, ENOUGH = 6, 0.6
 
 #: Short grants by which documents are counted.
@@ -51,28 +53,30 @@ def license_spans(docs: DataFrame, id: str = "doc_id", text: str = "text") -> Da
     """Each document's id, its number of words and the license phrases and notices found in it.
 
     Returns id, `n_words` and `spans`, an array of (start, end, label, phrase, score) in order, with
-    places in words from 0 and `end` exclusive. Words are runs of letters, digits and characters
+    places in words from 0 and `end` exclusive; `phrase` is the matched phrase, or "text of" and the
+    license's label for one of `TEXTS`. Words are runs of letters, digits and characters
     beyond ASCII, in lower case. A null, empty or unlicensed text has an empty array. Repeated rows
     and repeated or null ids each keep their row; an empty table gives an empty table.
     """
     spark = docs.sparkSession
-    rows = [(text, label, notices is not NOTICES) for notices in (GRANTS, NAMES, NOTICES) for text, label in notices.items()]
-    templates = spark.createDataFrame(rows, "text string, label string, exact boolean")
-    grams = template_grams(templates.select(F.struct("text", "label", "exact").alias("template"), "text"), GRAM_WORDS)
+    rows = [(phrase, phrase, label, phrases is not NOTICES) for phrases in (GRANTS, NAMES, NOTICES) for phrase, label in phrases.items()]
+    rows += [(f"text of {label}", whole, label, False) for label, whole in TEXTS.items()]
+    templates = spark.createDataFrame(rows, "phrase string, text string, label string, exact boolean")
+    grams = template_grams(templates.select(F.struct("phrase", "label", "exact").alias("template"), "text"), GRAM_WORDS)
     hits = shared_grams(docs, id, text, grams, GRAM_WORDS).select("key", "id", "n_words", F.explode_outer("hits").alias("hit")).select("key", "id", "n_words", "hit.gram", "hit.at")
 
-    # The templates are the constants above: a few hundred n-grams whatever the input.
+    # The templates are the constants above: about a thousand n-grams whatever the input.
     votes = hits.join(F.broadcast(grams), "gram", "left").groupBy("key", "id", "n_words", "template", "size", (F.col("at") - F.col("place")).alias("diagonal")).agg(
-        F.count("place").alias("votes"), F.min("at").alias("start"), (F.max("at") + GRAM_WORDS).alias("end")
+        F.collect_set("place").alias("places"), F.min("at").alias("start"), (F.max("at") + GRAM_WORDS).alias("end")
     )
     along = Window.partitionBy("key", "template").orderBy("diagonal", "start")
     apart = F.col("template.exact") | (F.col("diagonal") - F.lag("diagonal").over(along) > DRIFT)
     merged = votes.withColumn("new", F.coalesce(apart, F.lit(True)).cast("int")).withColumn("span", F.sum("new").over(along))
-    # Each stretch of n votes matches n + 2 words; a template can't be matched by more words than it has.
-    matched = F.least(F.sum(F.col("votes") + GRAM_WORDS - 1), F.first("size"))
-    spans = merged.groupBy("key", "id", "n_words", "template", "span").agg(F.min("start").alias("start"), F.max("end").alias("end"), (matched / F.first("size")).alias("score"))
+    spans = merged.groupBy("key", "id", "n_words", "template", "size", "span").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"), F.min("start").alias("start"), F.max("end").alias("end"))
+    matched = F.size(F.array_distinct(F.flatten(F.transform("places", lambda place: F.sequence(place, place + GRAM_WORDS - 1)))))
+    spans = spans.withColumn("score", matched / F.greatest("size", F.col("end") - F.col("start")))
     good = F.col("template").isNotNull() & (F.col("score") >= F.when(F.col("template.exact"), 1.0).otherwise(ENOUGH))
-    span = F.when(good, F.struct("start", "end", "template.label", F.col("template.text").alias("phrase"), "score"))
+    span = F.when(good, F.struct("start", "end", "template.label", "template.phrase", "score"))
     found = spans.groupBy("key", "id", "n_words").agg(F.sort_array(F.collect_list(span)).alias("spans"))
     # In order, the name with its version comes right after the name alone.
     versioned = lambda s, i: (s.phrase == GPL) & F.coalesce(F.get("spans", i + 1).start == s.start, F.lit(False))

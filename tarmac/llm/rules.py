@@ -1,8 +1,8 @@
 """Quality rules on text, applied as a cascade that stops at a document's first failure.
 
-Rules differ in what they cost and in how much they reject. Both are measured on a sample, and
-the rules are put in the order of rejections per second, so that most bad documents fail early
-and cheaply. The order changes the work and never the verdict.
+Rules differ in what they cost and in how much they reject. Both are measured on a sample, less
+the time that a job takes without any rule, and the rules are put in the order of rejections per
+second, so that most bad documents fail early and cheaply. The order changes the work and never the verdict.
 
 Everything runs in Spark's own functions.
 """
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import time
 from functools import reduce
+from statistics import median
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from tarmac.llm.tables import packed, quoted, read, saved
 
 #: Share of the documents on which costs and rejections are measured.
 SAMPLE = 0.01
+#: Each of them is judged this many times in a job, and each job is run this often.
+REPEATS, RUNS = 20, 3
 
 #: What each rule rejects, over a text's measures and `text` itself.
 RULES = {
@@ -85,16 +88,27 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
     )
 
 
-def cheapest_first(sample: DataFrame, rules: dict[str, str]) -> list[str]:
-    """The rules' names by rejections per second on `sample`, most first."""
-    sample = saved(sample, "sample")
-    sample.agg(F.sum(F.length("text"))).first()  # so that the first rule doesn't pay for opening the files
-    worth = {}
-    for name, rule in rules.items():
-        began = time.monotonic()
-        rejected = sample.agg(F.count_if(F.expr(rule))).first()[0]
-        worth[name] = rejected / (time.monotonic() - began)
-    return sorted(rules, key=lambda name: -worth[name])
+def costs(sample: DataFrame, rules: dict[str, str]) -> dict[str, tuple[int, float]]:
+    """How many rows of `sample` each rule rejects, and the seconds that judging them takes.
+
+    A rule's time is the median of several runs, less that of a rule which only reads the text.
+    """
+    again = saved(sample, "sample").withColumn("again", F.explode(F.sequence(F.lit(1), F.lit(REPEATS))))
+    rejected, took = {}, {name: [] for name in ["", *rules]}
+    for _ in range(RUNS + 1):
+        for name, seconds in took.items():
+            began = time.monotonic()
+            rejected[name] = again.agg(F.count_if(F.expr(rules.get(name, "octet_length(text) < 0")))).first()[0] // REPEATS
+            seconds.append(time.monotonic() - began)
+    # The first run also compiles.
+    seconds = {name: median(some[1:]) for name, some in took.items()}
+    return {name: (rejected[name], max(0.0, seconds[name] - seconds[""]) / REPEATS) for name in rules}
+
+
+def cheapest_first(measures: dict[str, tuple[int, float]]) -> list[str]:
+    """The rules' names by rejections per second, most first; of those that reject nothing, the cheapest first."""
+    least = 1e-6  # seconds, below which costs aren't told apart
+    return sorted(measures, key=lambda name: (-measures[name][0] / max(measures[name][1], least), measures[name][1]))
 
 
 def judged(docs: DataFrame, text: str = "text", rules: dict[str, str] = RULES, sample: float = SAMPLE) -> DataFrame:
@@ -110,7 +124,7 @@ def judged(docs: DataFrame, text: str = "text", rules: dict[str, str] = RULES, s
     empty table gives an empty table. Columns named like a result are replaced.
     """
     found = measured(docs, text)
-    order = cheapest_first(measured(docs.sample(sample, seed=7), text).drop("row"), rules)
+    order = cheapest_first(costs(measured(docs.sample(sample, seed=7), text).drop("row"), rules))
     # CASE stops at the first rule that holds; the rest isn't computed.
     failed = (F.col("n_words") < 50) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 50)
     verdict = reduce(lambda case, name: case.when(F.expr(rules[name]), name), order, F.when(F.col("base_failed"), None))

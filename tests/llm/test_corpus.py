@@ -120,6 +120,15 @@ def test_quality_rules_name_what_rejects(spark):
     assert got[2].rejected_by in ("symbols for words", "unlikely word length")  # both hold; the measured order decides
 
 
+def test_rules_are_timed_without_the_job(spark):
+    docs = spark.createDataFrame([(i, " ".join(prose(i, 2000))) for i in range(64)], "doc_id long, text string")
+    slow = "regexp_count(text, '(w[0-9]*5[0-9]* ?)+|[^ ]+') > 5"
+    measures = rules.costs(rules.measured(docs).drop("row"), {"slow": slow, "free": "n_words > 5", "never": "n_words < 0"})
+    assert [measures[name][0] for name in ("slow", "free", "never")] == [64, 64, 0]
+    assert measures["slow"][1] > 2 * measures["free"][1] and rules.cheapest_first(measures) == ["free", "slow", "never"]
+    assert rules.cheapest_first({"a": (0, 0.2), "b": (0, 0.1), "c": (1, 9.0)}) == ["c", "b", "a"]
+
+
 def test_personal_data(spark):
     rows = ["mail a.b@c.example.org, x@y.z_q@w.example.com", "+1 (504) 555-2652 or 1.2.3.4 and 1.2.3.400", "4111 1111 1111 1111, 4111 1111 1111 1112", None, "1 " * 9000, 'token = "9a8b99b6f89edc9746a2ef7e89e21f68bcb4543d"']
     got = by_id(private.personal_data(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")))
@@ -185,6 +194,16 @@ def test_gpl_with_and_without_version(spark):
     assert [[s.label for s in got[i].spans] for i in range(4)] == [["gpl"], ["gpl-3"], ["gpl-2", "gpl"], ["gpl-2"]]
 
 
+def test_license_texts_are_verified(spark):
+    whole = WORD.findall(licenses.TEXTS["zlib"])
+    reworded = [w if i % 12 else "indeed" for i, w in enumerate(whole)]
+    rows = [" ".join(prose(1, 50) + whole), " ".join(reworded), " ".join(whole[: len(whole) // 3]), "redistribution and use in source " * 40, " ".join(whole + prose(1, 9) + whole)]
+    got = by_id(licenses.license_spans(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")))
+    found = {k: [(s.start, s.phrase) for s in r.spans] for k, r in got.items()}
+    assert found == {0: [(50, "text of zlib")], 1: [(1, "text of zlib")], 2: [], 3: [], 4: [(0, "text of zlib"), (got[4].n_words - got[0].n_words + 50, "text of zlib")]}
+    assert got[0].spans[0].score == 1 > got[1].spans[0].score > licenses.ENOUGH
+
+
 def test_main_text():
     page = """<html><head><title>T</title><script>var x="</p>";</script></head><body><nav><ul><li><a href=/>Home</a></ul></nav>
     <article><h1>A  title</h1><p>Fish &amp; chips<br>daily<p>Short.<div class="comments"><p>I like it</p></div></article><footer>&copy; me</footer>"""
