@@ -106,24 +106,29 @@ def same_place_and_name(entries: DataFrame, km: float = 2.0, edits: int = 2) ->
     level = max(1, int(math.log2(2 / (4 * km / EARTH_KM))))
     reach = km / EARTH_KM * 1.001
     corners = [F.array_distinct(F.array(*[F.floor((F.col(a) + 1 + d) * 2.0 ** (level - 1)) for d in (-reach, reach)])) for a in _AXES]
-    parts = F.sequence(F.lit(0), F.lit(edits))
+    parts = range(edits + 1)
     at = lambda size, part: F.floor(size * part / (edits + 1)).cast("int")
-    cut = lambda size, part, shift: F.struct(size.alias("short"), part.alias("part"), F.substring("name", at(size, part) + 1 + shift, at(size, part + 1) - at(size, part)).alias("segment"))
+    cut = lambda size, part, shift: F.xxhash64(size, F.lit(part), F.substring("name", at(size, part) + 1 + shift, at(size, part + 1) - at(size, part)))
+    # Entries meet at a hash of cell and segment; whatever meets by chance fails the tests below.
+    met_at = lambda segment: F.xxhash64(*_AXES, segment).alias("key")
 
     # The shorter name (or either, if equally long) is cut; it is known in all cells within reach.
-    known = placed.select("label", "name", "latitude", "longitude", F.explode(F.transform(parts, lambda p: cut(F.col("size"), p, F.lit(0)))).alias("key"), *[c.alias(a) for a, c in zip(_AXES, corners)])
+    known = placed.select("label", "name", "latitude", "longitude", F.array(*[cut(F.col("size"), part, 0) for part in parts]).alias("segments"), *[c.alias(a) for a, c in zip(_AXES, corners)])
     for a in _AXES:
         known = known.withColumn(a, F.explode(a))
-    sizes = F.filter(F.sequence(F.col("size") - edits, F.col("size")), lambda size: size > 0)
-    shifts = F.sequence(F.lit(-edits), F.lit(edits))
-    inside = lambda size, part: F.filter(shifts, lambda shift: at(size, part) + shift >= 0)
-    keys = F.flatten(F.transform(sizes, lambda size: F.flatten(F.transform(parts, lambda part: F.transform(inside(size, part), lambda shift: cut(size, part, shift))))))
-    asking = placed.select("label", "name", "latitude", "longitude", _cell(level).alias("cell"), F.explode(F.array_distinct(keys)).alias("key")).select("*", *[F.col(f"cell.{a}").alias(a) for a in _AXES])
+    known = known.withColumn("segment", F.explode("segments")).select("label", "name", "latitude", "longitude", met_at(F.col("segment")))
 
+    # A segment that survives has moved by no more than the edits before it, and what follows it by no
+    # more than those after it. Of several that survive, one fits both when edits are shared out like this.
+    moves = [(longer, part, shift) for longer in range(edits + 1) for part in parts for shift in range(max(-part, longer - edits + part), min(part, longer + edits - part) + 1)]
+    keys = F.array(*[F.when((F.col("size") > longer) & (at(F.col("size") - longer, part) + shift >= 0), cut(F.col("size") - longer, part, shift)) for longer, part, shift in moves])
+    asking = placed.select("label", "name", "latitude", "longitude", _cell(level).alias("cell"), F.explode(F.array_distinct(F.array_compact(keys))).alias("segment"))
+    asking = asking.select("label", "name", "latitude", "longitude", *[F.col(f"cell.{a}").alias(a) for a in _AXES], "segment").select("label", "name", "latitude", "longitude", met_at(F.col("segment")))
+
+    # Both sides hold many rows an entry, which the planner's estimate leaves out: never broadcast one.
     a, b = known.alias("a"), asking.alias("b")
-    same = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in (*_AXES, "key")]
     far = distance_km(*[F.col(c) for c in ("a.latitude", "a.longitude", "b.latitude", "b.longitude")])
-    pairs = a.join(b, same).where((F.col("a.label") != F.col("b.label")) & (far <= km))
+    pairs = a.join(b.hint("merge"), F.col("a.key") == F.col("b.key")).where((F.col("a.label") != F.col("b.label")) & (far <= km))
     differ = F.levenshtein("a.name", "b.name", edits)
     pairs = pairs.select(F.least("a.label", "b.label").alias("entry_a"), F.greatest("a.label", "b.label").alias("entry_b"), differ.alias("edits"))
     return pairs.where("edits >= 0").distinct()

@@ -1,5 +1,6 @@
 """Directory reports, distance joins and the history table against SQL and brute force."""
 
+import itertools
 import math
 import os
 from collections import Counter
@@ -88,6 +89,12 @@ def test_same_place_and_name_equals_a_comparison_of_all_pairs(spark):
     assert {(a, b): n for a, b, n in got} == want and len(got) == len(want)
 
 
+def test_names_meet_whatever_their_edits(spark):
+    names = ["".join(letters) for n in range(1, 7) for letters in itertools.product("ab", repeat=n)]
+    got = {(r.entry_a, r.entry_b): r.edits for r in same_place_and_name(spark.createDataFrame([(n, n, 1.0, 1.0) for n in names], "label string, name string, latitude double, longitude double")).collect()}
+    assert got == {(a, b): edits(a, b) for a in names for b in names if a < b and edits(a, b) <= 2}
+
+
 def test_history_rebuilds_every_export(spark):
     exports = {1: [(1, "a", None), (2, "b", 1), (3, "c", 1)], 2: [(1, "a", 0), (3, "c", 1)], 4: [(1, "a", None), (2, "b", 1), (4, None, None)]}
     frames = {n: spark.createDataFrame(rows, "id long, name string, size int") for n, rows in exports.items()}

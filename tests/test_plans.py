@@ -3,6 +3,7 @@ import io
 
 import pytest
 
+from tarmac.operators.nearest import same_place_and_name
 from tarmac.plans import airports as A
 from tarmac.plans import devices as D
 
@@ -153,3 +154,9 @@ def test_hot_orphan_key_never_shuffles_the_runways(spark):
     final = text.split("== Initial Plan ==")[0]
     assert "BroadcastHashJoin" in final and "LeftSemi" in final
     assert "SortMergeJoin" not in final
+
+
+def test_duplicate_search_shuffles_its_keys(spark):
+    """Each entry has a dozen rows or more on either side of the join, so a small table may still be too large to broadcast."""
+    entries = spark.createDataFrame([("1", "Hill", 0.0, 0.0)], "label string, name string, latitude double, longitude double")
+    assert "Broadcast" not in plan_text(same_place_and_name(entries))
