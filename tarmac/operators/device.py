@@ -26,6 +26,9 @@ from tarmac.sources.scratch import written
 
 ON_ERROR = ("drop", "fail")
 
+#: Pin sets that a task of the search for frequent combinations holds, some 100 MB.
+SETS_A_TASK = 200_000
+
 
 def marker_lines(lines: DataFrame, marker: str = D.MARKER) -> DataFrame:
     """Lines that mention the wiring field anywhere, before any parsing; ``value`` unchanged."""
@@ -357,8 +360,10 @@ def frequent_combinations(lines: DataFrame, percent: int = 1) -> DataFrame:
     total = sets.count()
     if not total:
         return sets.select(F.col("tokens").alias("pins"), F.lit(0).cast("long").alias("sets"))
+    # Files of pin sets are tiny for the rows they hold, so splits by size would give a task far too many.
+    dealt = sets.repartition(-(-total // SETS_A_TASK))
     # A little less than the share, as it is a fraction; the exact bound follows.
-    found = FPGrowth(itemsCol="tokens", minSupport=percent / 100 * (1 - 1e-9)).fit(sets).freqItemsets
+    found = FPGrowth(itemsCol="tokens", minSupport=percent / 100 * (1 - 1e-9)).fit(dealt).freqItemsets
     return found.where((F.size("items") > 1) & (F.col("freq") * 100 >= total * percent)).select(F.sort_array("items").alias("pins"), F.col("freq").alias("sets"))
 
 

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from datetime import datetime
 
 import pytest
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import functions as F
 
 from tarmac.operators import device as OD
@@ -147,3 +148,12 @@ def test_frequent_combinations_equal_counting_all(spark, data_root, percent):
         grown = [c for c in longer if 100 * sum(s >= set(c) for s in sets) >= percent * len(sets)]
         want |= {c: sum(s >= set(c) for s in sets) for c in grown}
     assert found == want
+
+
+def test_a_small_file_of_many_pin_sets_is_shared_out(spark, monkeypatch):
+    held, fit = [], FPGrowth.fit
+    monkeypatch.setattr(OD, "SETS_A_TASK", 10, raising=False)
+    monkeypatch.setattr(FPGrowth, "fit", lambda self, sets: held.extend(sets.rdd.glom().map(len).collect()) or fit(self, sets))
+    lines = spark.range(0, 100, numPartitions=1).select(F.lit(upload("1", None, "a,b")[1]).alias("value"))
+    assert [tuple(r) for r in OD.frequent_combinations(lines).collect()] == [(["A", "B"], 100)]
+    assert sum(held) == 100 and max(held) <= 12
